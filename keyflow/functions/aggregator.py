@@ -10,7 +10,8 @@ plan runs in two phases, the same way Spark runs its own aggregates:
 1. ``mapInArrow`` folds each input partition into one state per key, so at
    most (keys x partitions) small states cross the shuffle, however many rows
    a hot key has.
-2. ``groupBy(keys).applyInArrow`` merges the partial states of each key.
+2. a hash exchange on the keys, then ``mapInArrow`` merges the partial
+   states of each key within its partition in one pass.
 
 ``merge`` must be associative and commutative, because partial states arrive
 in no fixed order. Values reach the functions as plain Python objects
@@ -88,18 +89,25 @@ def aggregate_by_key(df: DataFrame, keys: list[str], value: str, agg: Aggregator
                 schema=partial_arrow,
             )
 
-    def merge_group(table: pa.Table) -> pa.Table:
-        rows = [tuple(r.values()) for r in table.to_pylist()]
-        key = rows[0][:n_keys]
-        state = rows[0][n_keys:]
-        for r in rows[1:]:
-            state = merge(state, r[n_keys:])
-        out = key + tuple(finish(state))
-        return pa.Table.from_arrays([pa.array([v], type=f.type) for v, f in zip(out, out_arrow, strict=True)],
-                                    schema=out_arrow)
+    def merge_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        merged: dict[tuple, tuple] = {}
+        for batch in batches:
+            cols = [batch.column(i).to_pylist() for i in range(batch.num_columns)]
+            for row in zip(*cols):
+                k, s = row[:n_keys], row[n_keys:]
+                prev = merged.get(k)
+                merged[k] = s if prev is None else merge(prev, s)
+        if merged:
+            rows = [k + tuple(finish(s)) for k, s in merged.items()]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(list(c), type=f.type) for c, f in zip(zip(*rows), out_arrow, strict=True)],
+                schema=out_arrow,
+            )
 
+    # Phase 2: the hash exchange on the keys brings every partial state of a key
+    # into one partition, where one pass merges them all.
     partial = df.select(*keys, value).mapInArrow(fold_partition, state_schema)
-    return partial.groupBy(*keys).applyInArrow(merge_group, out_schema)
+    return partial.repartition(*keys).mapInArrow(merge_partition, out_schema)
 
 
 def aggregate_all(df: DataFrame, value: str, agg: Aggregator, empty: tuple) -> DataFrame:
