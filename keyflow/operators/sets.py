@@ -9,6 +9,7 @@ from __future__ import annotations
 from functools import reduce
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from keyflow.functions.columns import null_safe_equal
 
@@ -33,13 +34,15 @@ def distinct(bag: DataFrame, cols: list[str] | None = None) -> DataFrame:
 def intersection(left: DataFrame, right: DataFrame) -> DataFrame:
     """Distinct rows present in both bags; null matches null.
 
-    Both sides are de-duplicated (with a map-side combine) before the
-    null-safe semi join, so a value repeated a million times moves as one row.
+    The two bags are tagged and unioned, and one grouped aggregate on the
+    whole row records which sides hold it: one shuffle, with repeats merged
+    in the map tasks, and grouping treats nulls as equal.
     """
     cols = left.columns
-    lhs = left.distinct()
-    rhs = right.select(*cols).distinct()
-    return lhs.join(rhs, null_safe_equal(lhs, rhs, cols, cols), "left_semi")
+    tagged = left.select(*cols, F.lit(True).alias("_left")).unionByName(
+        right.select(*cols, F.lit(False).alias("_left")))
+    sides = tagged.groupBy(*cols).agg(F.bool_or("_left").alias("_l"), F.bool_or(~F.col("_left")).alias("_r"))
+    return sides.where(F.col("_l") & F.col("_r")).select(*cols)
 
 
 def subtract(left: DataFrame, right: DataFrame, on: list[str] | None = None) -> DataFrame:

@@ -144,10 +144,16 @@ FROM k LEFT JOIN v ON k.key IS NOT DISTINCT FROM v.key
 def cogroup_three_nested(spark: SparkSession, root: str) -> DataFrame:
     """Values co-grouped with texts, and that result co-grouped with flags:
     per key, a list of zero or one (values, texts) pair and the flags list.
+
+    Chaining two co-groups would shuffle twice. The nested shape follows from
+    the flat three-way co-group in one shuffle: a key has its pair exactly when
+    it occurs in the feed or the texts.
     """
-    pair = cogroup_two(spark, root)
-    nested = joins.cogroup_nested(pair, keyed_flags(spark, root), "key", ["values", "texts"], "flag")
-    return nested.select("key", "pairs", _sorted("flags"))
+    flat = cogroup_three_flat(spark, root)
+    has_pair = (F.size("values") > 0) | (F.size("texts") > 0)
+    pair = F.struct(F.col("values").alias("values"), F.col("texts").alias("texts"))
+    pairs = F.when(has_pair, F.array(pair)).otherwise(F.array().cast("array<struct<values: array<int>, texts: array<string>>>"))
+    return flat.select("key", pairs.alias("pairs"), "flags")
 
 
 COGROUP_THREE_NESTED_SQL = """
