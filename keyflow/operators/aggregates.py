@@ -15,7 +15,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -140,6 +140,41 @@ def group_by_key(df: DataFrame, keys: str | list[str], value: str) -> DataFrame:
     )
 
 
+def group_by_key_chunks(df: DataFrame, keys: str | list[str], value: str, chunk_rows: int = 10_000) -> DataFrame:
+    """Per key, all of its values in lists of at most ``chunk_rows`` values.
+
+    Rows are (keys, ``chunk``, ``n_rows``, ``values``); the lists of a key
+    together hold every value of the key, repeats and nulls kept. ``chunk``
+    numbers are unique within a key but not contiguous.
+
+    A key with n rows is cut into ceil(n / chunk_rows) hash slices, so the
+    slices are about ``chunk_rows`` rows each and spread over tasks; each
+    slice is then cut by position into pieces of at most ``chunk_rows``. No
+    task ever gathers a whole hot key, and no row grows with the data.
+    """
+    ks = _cols(keys)
+    counts = df.groupBy(*ks).agg(F.count(F.lit(1)).alias("_n"))
+    renamed = counts.select(*[F.col(k).alias(f"_c_{k}") for k in ks],
+                            F.ceil(F.col("_n") / F.lit(chunk_rows)).cast("int").alias("_slices"))
+    cond = None
+    for k in ks:
+        c = df[k].eqNullSafe(renamed[f"_c_{k}"])
+        cond = c if cond is None else cond & c
+    with_slices = df.join(renamed, cond).drop(*[f"_c_{k}" for k in ks])
+    row_hash = F.xxhash64(*df.columns)
+    sliced = with_slices.withColumn("_slice", F.pmod(row_hash, F.col("_slices")).cast("bigint"))
+    in_slice = Window.partitionBy(*ks, "_slice").orderBy(row_hash, *[F.col(c) for c in df.columns])
+    pieced = sliced.withColumn("_piece", F.floor((F.row_number().over(in_slice) - 1) / F.lit(chunk_rows)))
+    # Grouping by (keys, slice, piece) reuses the window's partitioning on
+    # (keys, slice), so the lists are built with no further shuffle.
+    chunk = (F.col("_slice") * F.lit(1 << 32) + F.col("_piece")).cast("bigint")
+    return (
+        pieced.groupBy(*ks, "_slice", "_piece")
+        .agg(F.count(F.lit(1)).alias("n_rows"), F.collect_list(F.struct(F.col(value).alias("v"))).alias("_vs"))
+        .select(*ks, chunk.alias("chunk"), "n_rows", F.transform("_vs", lambda x: x["v"]).alias("values"))
+    )
+
+
 def map_group_lists(grouped: DataFrame, lists: str, fn: Callable[[Column], Column], name: str) -> DataFrame:
     """Apply ``fn`` to every whole list of a grouped table (output of :func:`group_by_key`)."""
     return grouped.select(*[c for c in grouped.columns if c != lists], fn(F.col(lists)).alias(name))

@@ -75,6 +75,20 @@ def test_descending_ranges(spark, root):
     assert all(k is None for k in keys[len(non_null):])
 
 
+def test_chunked_groups_equal_whole_groups(spark, root):
+    chunks = keyed.group_by_key_chunks(spark, root, chunk_rows=50).collect()
+    assert all(len(c["values"]) == c.n_rows <= 50 for c in chunks)
+    gathered = {}
+    for c in chunks:
+        gathered.setdefault(c.key, []).extend(c["values"])
+    whole = {r.key: list(r["values"]) for r in keyed.group_by_key(spark, root).collect()}
+
+    def order(v):
+        return (v is not None, v)
+
+    assert {k: sorted(v, key=order) for k, v in gathered.items()} == whole
+
+
 def test_empty_selection_folds_to_seed_and_reduce_fails(spark, root):
     empty = bags.empty_fold_and_reduce(spark, root, bag="none").first()
     assert (empty.n_rows, empty.fold_total) == (0, 0)

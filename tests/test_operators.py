@@ -184,6 +184,26 @@ def test_group_keeps_null_values_and_null_keys(spark):
     assert agg.group_then_reduce(only_nulls, "key", "value").first().total is None
 
 
+def test_chunked_groups_hold_every_value_in_bounded_lists(spark):
+    # Made-up rows: one hot key with repeats and nulls, a null key, a single-row key.
+    rows = [("hot", v % 7 if v % 11 else None) for v in range(250)] + [(None, 1), (None, None), ("one", 5)]
+    df = from_rows(spark, rows, "key STRING, value INT", num_partitions=3)
+    chunks = agg.group_by_key_chunks(df, "key", "value", chunk_rows=20).collect()
+    assert all(len(c["values"]) == c.n_rows <= 20 for c in chunks)
+    assert len({(c.key, c.chunk) for c in chunks}) == len(chunks)
+    gathered = {}
+    for c in chunks:
+        gathered.setdefault(c.key, []).extend(c["values"])
+    expected = {}
+    for k, v in rows:
+        expected.setdefault(k, []).append(v)
+    def order(v):
+        return (v is not None, v)
+
+    assert {k: sorted(v, key=order) for k, v in gathered.items()} == {k: sorted(v, key=order) for k, v in expected.items()}
+    assert sum(1 for c in chunks if c.key == "hot") >= 13
+
+
 def test_by_key_partitions(spark, pairs):
     out = split_into(agg.reduce_by_key(pairs.repartition(4), "key", "value"), 2, "key")
     assert out.rdd.getNumPartitions() == 2
