@@ -202,6 +202,32 @@ FROM keyed_values GROUP BY source, segment
 """
 
 
+def keys_by_segment_skew(spark: SparkSession, root: str) -> DataFrame:
+    """Per delivery segment: its rows, its most frequent key and that key's share.
+
+    Spots slices of the feed that one key dominates. Ties go to the key that
+    sorts first (null first). Rows are counted per (segment, key) with a
+    map-side combine; the second aggregate sees one row per pair.
+    """
+    pairs = agg.count_by_key(keyed_values(spark, root), ["segment", "key"], "n")
+    rank = F.struct((-F.col("n")).alias("neg_n"), F.col("key").isNotNull().alias("has_key"), F.col("key").alias("k"))
+    per_segment = pairs.groupBy("segment").agg(
+        F.sum("n").alias("n_rows"), F.min_by(F.struct("key", "n"), rank).alias("_top"))
+    return per_segment.select(
+        "segment", "n_rows", F.col("_top.key").alias("top_key"), F.col("_top.n").alias("top_rows"),
+        (F.col("_top.n") / F.col("n_rows")).cast("double").alias("top_share"))
+
+
+KEYS_BY_SEGMENT_SKEW_SQL = """
+WITH p AS (SELECT segment, key, count(*) AS n FROM keyed_values GROUP BY segment, key),
+     r AS (SELECT segment, key, n, sum(n) OVER (PARTITION BY segment) AS n_rows,
+                  row_number() OVER (PARTITION BY segment ORDER BY n DESC, key ASC NULLS FIRST) AS rn FROM p)
+SELECT segment, CAST(n_rows AS BIGINT) AS n_rows, key AS top_key, n AS top_rows,
+       CAST(n AS DOUBLE) / n_rows AS top_share
+FROM r WHERE rn = 1
+"""
+
+
 def dedupe_then_reduce_by_key(spark: SparkSession, root: str) -> DataFrame:
     """Exact repeats removed, then per key the distinct rows and their total.
 
