@@ -20,21 +20,25 @@ _CONF = "spark.checkpoint.dir"
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The shared folder for checkpoints and job outputs of this session."""
-    root = spark.conf.get(_CONF, None)
-    if not root:
-        root = spark.sparkContext.getConf().get(_CONF, None)
-    if not root:
-        master = spark.sparkContext.master
-        if not master.startswith("local"):
-            raise RuntimeError(
-                f"{_CONF} is not set; jobs on a cluster need a shared folder for their outputs"
-            )
-        root = tempfile.mkdtemp(prefix="keyflow-")
-        spark.conf.set(_CONF, root)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(root)
-    return root.rstrip("/")
+    """The shared folder for checkpoints and job outputs of this session.
+
+    It is ``spark.checkpoint.dir`` when the session names one, else the
+    checkpoint folder already chosen on the SparkContext. A local session with
+    neither gets a private folder; on a cluster that is an error.
+    """
+    root = spark.conf.get(_CONF, None) or spark.sparkContext.getConf().get(_CONF, None)
+    if root:
+        if spark.sparkContext.getCheckpointDir() is None:
+            spark.sparkContext.setCheckpointDir(root)
+        return root.rstrip("/")
+    current = spark.sparkContext.getCheckpointDir()
+    if current:
+        return current.rstrip("/")
+    if not spark.sparkContext.master.startswith("local"):
+        raise RuntimeError(f"{_CONF} is not set; jobs on a cluster need a shared folder for their outputs")
+    root = tempfile.mkdtemp(prefix="keyflow-")
+    spark.sparkContext.setCheckpointDir(root)
+    return root
 
 
 def new_output_dir(spark: SparkSession, job: str) -> str:
