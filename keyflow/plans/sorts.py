@@ -9,6 +9,8 @@ Positions are numbered without moving the table into one partition (see
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -140,9 +142,15 @@ def sort_showcase_job(spark: SparkSession, root: str, out: str | None = None) ->
         "age_asc": (people, none, age, "person_id", False),
         "age_desc": (people, none, age, "person_id", True),
     }
-    written = []
-    for name, (df, text, number, record, desc) in orderings.items():
-        written.append(write_table(_ordering(name, df, text, number, record, desc), f"{base}/{name}"))
+
+    def run(item):
+        name, (df, text, number, record, desc) = item
+        return write_table(_ordering(name, df, text, number, record, desc), f"{base}/{name}")
+
+    # The six orderings are independent jobs; submitting them from separate
+    # threads lets the scheduler run their tasks side by side.
+    with ThreadPoolExecutor(max_workers=len(orderings)) as pool:
+        written = list(pool.map(run, orderings.items()))
     result = written[0]
     for w in written[1:]:
         result = result.unionByName(w)
