@@ -193,8 +193,12 @@ DISTINCT_VALUES_SQL = "SELECT DISTINCT value FROM numbers"
 
 
 def value_range_gaps(spark: SparkSession, root: str, last: int = 100_000) -> DataFrame:
-    """The integers 1..``last`` that never occur as a value."""
-    seen = numbers(spark, root).where(F.col("value").isNotNull()).select("value")
+    """The integers 1..``last`` that never occur as a value.
+
+    Only values inside 1..``last`` can remove an integer, so the range filter
+    is applied at the scan and only those values are de-duplicated and shuffled.
+    """
+    seen = numbers(spark, root).where(F.col("value").between(1, last)).select("value")
     return sets.subtract(int_range(spark, 1, last), seen, on=["value"])
 
 
