@@ -70,9 +70,9 @@ def test_descending_ranges(spark, root):
     parts = [r.part for r in ordered]
     assert parts == sorted(parts)
     keys = [r.key for r in ordered]
-    non_null = [k for k in keys if k is not None]
-    assert non_null == sorted(non_null, reverse=True)
-    assert all(k is None for k in keys[len(non_null):])
+    source = [r.key for r in keyed_values(spark, root).select("key").collect()]
+    non_null = sorted((k for k in source if k is not None), reverse=True)
+    assert keys == non_null + [None] * (len(source) - len(non_null))
 
 
 def test_chunked_groups_equal_whole_groups(spark, root):
