@@ -173,3 +173,13 @@ def test_flag_totals_never_build_pairs(spark):
         spark.conf.set("spark.sql.adaptive.enabled", "true")
     # Both sides are aggregated to one row per key before they are joined.
     assert plan.count("partial_count") == 2
+
+
+def test_command_line_runs_a_job_with_parameters(spark, tmp_path):
+    from keyflow.__main__ import main
+
+    out = str(tmp_path / "below")
+    main(["bags.threshold_filter_count_job", data_dir("sf0.001"), out, "--param", "threshold=25"])
+    row = spark.read.parquet(out).first()
+    expected = bags.threshold_filter_count_job(spark, data_dir("sf0.001"), 25).first()
+    assert tuple(row) == tuple(expected) and row.threshold == 25
