@@ -140,6 +140,25 @@ def group_by_key(df: DataFrame, keys: str | list[str], value: str) -> DataFrame:
     )
 
 
+def _slice_by_key_size(df: DataFrame, keys: list[str], slice_rows: int) -> DataFrame:
+    """``df`` with ``_slice``: each key's rows cut into ceil(rows / slice_rows)
+    hash slices, so every slice holds about ``slice_rows`` rows.
+
+    The per-key counts come from a combined aggregate (one row per key); the
+    join back to the rows is a keyed join whose skewed side adaptive execution
+    can split, or a broadcast when the counts are small.
+    """
+    counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
+    sized = counts.select(*[F.col(k).alias(f"_c_{k}") for k in keys],
+                          F.ceil(F.col("_n") / F.lit(slice_rows)).cast("int").alias("_slices"))
+    cond = None
+    for k in keys:
+        c = df[k].eqNullSafe(sized[f"_c_{k}"])
+        cond = c if cond is None else cond & c
+    with_slices = df.join(sized, cond).drop(*[f"_c_{k}" for k in keys])
+    return with_slices.withColumn("_slice", F.pmod(F.xxhash64(*df.columns), F.col("_slices")).cast("bigint"))
+
+
 def group_by_key_chunks(df: DataFrame, keys: str | list[str], value: str, chunk_rows: int = 10_000) -> DataFrame:
     """Per key, all of its values in lists of at most ``chunk_rows`` values.
 
@@ -153,16 +172,8 @@ def group_by_key_chunks(df: DataFrame, keys: str | list[str], value: str, chunk_
     task ever gathers a whole hot key, and no row grows with the data.
     """
     ks = _cols(keys)
-    counts = df.groupBy(*ks).agg(F.count(F.lit(1)).alias("_n"))
-    renamed = counts.select(*[F.col(k).alias(f"_c_{k}") for k in ks],
-                            F.ceil(F.col("_n") / F.lit(chunk_rows)).cast("int").alias("_slices"))
-    cond = None
-    for k in ks:
-        c = df[k].eqNullSafe(renamed[f"_c_{k}"])
-        cond = c if cond is None else cond & c
-    with_slices = df.join(renamed, cond).drop(*[f"_c_{k}" for k in ks])
+    sliced = _slice_by_key_size(df, ks, chunk_rows)
     row_hash = F.xxhash64(*df.columns)
-    sliced = with_slices.withColumn("_slice", F.pmod(row_hash, F.col("_slices")).cast("bigint"))
     in_slice = Window.partitionBy(*ks, "_slice").orderBy(row_hash, *[F.col(c) for c in df.columns])
     pieced = sliced.withColumn("_piece", F.floor((F.row_number().over(in_slice) - 1) / F.lit(chunk_rows)))
     # Grouping by (keys, slice, piece) reuses the window's partitioning on
@@ -186,19 +197,17 @@ def list_total(values: Column) -> Column:
     return F.when(F.exists(values, lambda x: x.isNotNull()), total)
 
 
-def group_then_reduce(df: DataFrame, keys: str | list[str], value: str, n_slices: int = 64) -> DataFrame:
+def group_then_reduce(df: DataFrame, keys: str | list[str], value: str, slice_rows: int = 10_000) -> DataFrame:
     """Gather each key's values and map the whole group to its total, without
     gathering a hot key into one list.
 
-    Each key's rows are cut into at most ``n_slices`` slices by a hash of the
-    row; every slice is gathered and mapped to its total, and the slice
-    totals of a key are then added. The result equals the total of the whole
-    group, because addition is associative, while no list holds more than a
-    slice of one key.
+    Each key's rows are cut into hash slices of about ``slice_rows`` rows;
+    every slice is gathered and mapped to its total, and the slice totals of a
+    key are then added. The result equals the total of the whole group,
+    because addition is associative, and no list grows with the data.
     """
     ks = _cols(keys)
-    sliced = df.withColumn("_slice", F.pmod(F.xxhash64(*df.columns), F.lit(n_slices)))
-    parts = group_by_key(sliced, ks + ["_slice"], value)
+    parts = group_by_key(_slice_by_key_size(df, ks, slice_rows), ks + ["_slice"], value)
     slice_totals = parts.select(*ks, list_total(F.col("values")).alias("_t"))
     return slice_totals.groupBy(*ks).agg(F.sum("_t").alias("total"))
 

@@ -83,7 +83,7 @@ def test_reductions_and_chunks_agree_with_python(spark, rows, chunk):
 
     assert {r.key: r.total for r in agg.reduce_by_key(df, "key", "value").collect()} == \
         {k: total(vs) for k, vs in groups.items()}
-    assert {r.key: r.total for r in agg.group_then_reduce(df, "key", "value", n_slices=3).collect()} == \
+    assert {r.key: r.total for r in agg.group_then_reduce(df, "key", "value", slice_rows=2).collect()} == \
         {k: total(vs) for k, vs in groups.items()}
     gathered = {}
     for c in agg.group_by_key_chunks(df, "key", "value", chunk_rows=chunk).collect():
