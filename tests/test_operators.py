@@ -288,6 +288,9 @@ def test_null_keys_match_each_other(spark):
     left = ints(spark, [1, 1, 2, 2, None, None], name="key")
     right = ints(spark, [2, None], name="key")
     assert joins.keyed_join(left, right, "key", "inner").count() == 4
+    assert joins.keyed_join(left, right, "key", "inner", null_safe=False).count() == 2
+    full = joins.keyed_join(left, right, "key", "full", null_safe=False).collect()
+    assert len(full) == 2 + 2 + 2 + 1
 
 
 def test_outer_join_tells_no_match_from_null_flag(spark):
