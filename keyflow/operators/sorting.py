@@ -4,6 +4,10 @@ A global sort is Spark's range-partitioned sort: sampled bounds split the key
 space into ordered partitions, each sorted locally, so reading the partitions
 in order reads the whole order. No step moves all rows into one partition.
 
+Range bounds are drawn over all the ordering columns, so ending the order
+with a unique column (a record id) lets a hot key's rows spread over several
+range partitions instead of one; it also makes every position fixed.
+
 Positions (1-based ranks over the whole order) are numbered without a window
 over the whole table: the sorted rows are checkpointed with their partition id
 and their index inside the partition, the partition sizes (one row per
