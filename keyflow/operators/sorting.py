@@ -58,17 +58,39 @@ def number_sorted(sorted_df: DataFrame, position: str = "position", part: str |
     as a column of that name.
     """
     tagged = materialize(_tag(sorted_df))
+    return _numbered(tagged, list(sorted_df.columns), position, part)
+
+
+def _numbered(tagged: DataFrame, cols: list[str], position: str, part: str | None) -> DataFrame:
     sizes = tagged.groupBy(_PART).agg(F.count(F.lit(1)).alias("_n"))
     # One row per partition: a bounded table, so an unpartitioned window and a
     # broadcast of it are safe at any data size.
     before = Window.orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select(_PART, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
     numbered = tagged.join(F.broadcast(offsets), _PART)
-    cols = [c for c in sorted_df.columns]
     extra = [F.col(_PART).alias(part)] if part else []
-    return numbered.select(
-        (F.col("_off") + F.col(_IDX) + 1).alias(position), *extra, *cols
-    )
+    return numbered.select((F.col("_off") + F.col(_IDX) + 1).alias(position), *extra, *cols)
+
+
+def write_numbered(sorted_df: DataFrame, path: str, position: str = "position",
+                   part: str | None = None) -> DataFrame:
+    """Write a DataFrame whose partitions are in order to ``path`` in that
+    order, and return it with 1-based positions.
+
+    The rows are written once, each with its partition id and its index in
+    the partition; positions are computed from the stored table, whose
+    partition sizes come from one small column. Compared with checkpointing
+    and then writing, the sorted data is written once instead of twice.
+    """
+    _tag(sorted_df).write.mode("errorifexists").parquet(path)
+    return read_numbered(sorted_df.sparkSession, path, position, part)
+
+
+def read_numbered(spark, path: str, position: str = "position", part: str | None = None) -> DataFrame:
+    """A table stored by :func:`write_numbered`, with its 1-based positions."""
+    stored = spark.read.parquet(path)
+    cols = [c for c in stored.columns if c not in (_PART, _IDX)]
+    return _numbered(stored, cols, position, part)
 
 
 def with_positions(df: DataFrame, *order: Column, position: str = "position") -> DataFrame:

@@ -15,24 +15,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyflow.functions.columns import fill_default, name_key
-from keyflow.operators.sorting import number_sorted, sort_into_ranges, with_positions
+from keyflow.operators.sorting import sort_by, sort_into_ranges, with_positions, write_numbered
 from keyflow.plans.persons import DEFAULT_AGE
-from keyflow.sources.storage import new_output_dir, write_table
+from keyflow.sources.storage import new_output_dir
 from keyflow.sources.tables import keyed_values, persons, ranked_persons
 
 
-def sorted_feed(spark: SparkSession, root: str) -> DataFrame:
-    """The feed in ascending key order (null keys first) with positions."""
+def sort_by_key(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Sort the feed by key (null keys first) and write it in sorted order;
+    returns the written rows with their positions.
+    """
     kv = keyed_values(spark, root).select("key", "row_id", "value")
-    return with_positions(kv, F.col("key").asc_nulls_first(), F.col("row_id").asc()).select(
+    ordered = sort_by(kv, F.col("key").asc_nulls_first(), F.col("row_id").asc())
+    return write_numbered(ordered, out or new_output_dir(spark, "sort_by_key")).select(
         "position", "key", "row_id", "value")
 
 
-def sort_by_key(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Sort the feed by key and write it in sorted order; returns the written table."""
-    return write_table(sorted_feed(spark, root), out or new_output_dir(spark, "sort_by_key"))
-
-
 SORT_BY_KEY_SQL = """
 SELECT row_number() OVER (ORDER BY key ASC NULLS FIRST, row_id) AS position, key, row_id, value FROM keyed_values
 """
@@ -45,9 +43,9 @@ def sort_by_key_descending_ranges(spark: SparkSession, root: str, n_parts: int =
     """
     kv = keyed_values(spark, root).select("key", "row_id")
     order = [F.col("key").desc_nulls_last(), F.col("row_id").asc()]
-    ranged = number_sorted(sort_into_ranges(kv, n_parts, *order), part="part")
-    result = ranged.select(F.col("part").cast("int").alias("part"), "position", "key", "row_id")
-    return write_table(result, out or new_output_dir(spark, "sort_by_key_descending_ranges"))
+    path = out or new_output_dir(spark, "sort_by_key_descending_ranges")
+    ranged = write_numbered(sort_into_ranges(kv, n_parts, *order), path, part="part")
+    return ranged.select(F.col("part").cast("int").alias("part"), "position", "key", "row_id")
 
 
 def sort_composite_key(spark: SparkSession, root: str) -> DataFrame:
@@ -112,14 +110,14 @@ FROM persons
 _SHOWCASE_COLUMNS = ["ordering", "position", "sort_text", "sort_number", "record_id"]
 
 
-def _ordering(name: str, df: DataFrame, text, number, record: str, descending: bool) -> DataFrame:
+def _ordering(name: str, df: DataFrame, text, number, record: str, descending: bool, path: str) -> DataFrame:
     rows = df.select(text.cast("string").alias("sort_text"), number.cast("int").alias("sort_number"),
                      F.col(record).alias("record_id"))
     if descending:
         keys = [F.col("sort_text").desc_nulls_last(), F.col("sort_number").desc_nulls_last()]
     else:
         keys = [F.col("sort_text").asc_nulls_first(), F.col("sort_number").asc_nulls_first()]
-    numbered = with_positions(rows, *keys, F.col("record_id").asc())
+    numbered = write_numbered(sort_by(rows, *keys, F.col("record_id").asc()), path)
     return numbered.select(F.lit(name).alias("ordering"), *_SHOWCASE_COLUMNS[1:])
 
 
@@ -145,7 +143,7 @@ def sort_showcase_job(spark: SparkSession, root: str, out: str | None = None) ->
 
     def run(item):
         name, (df, text, number, record, desc) = item
-        return write_table(_ordering(name, df, text, number, record, desc), f"{base}/{name}")
+        return _ordering(name, df, text, number, record, desc, f"{base}/{name}")
 
     # The six orderings are independent jobs; submitting them from separate
     # threads lets the scheduler run their tasks side by side.
