@@ -50,6 +50,10 @@ class Aggregator:
     finish: Callable[[tuple], tuple]
     state_type: str
     output_type: str
+    # Optional vectorised start: (batch, key names, value name) -> one row per
+    # key of the batch with its state columns, equal to folding that key's
+    # values with create/add. It spares one Python call per row.
+    partial: Callable[[pa.Table, list[str], str], pa.Table] | None = None
 
 
 def _struct(ddl: str) -> StructType:
@@ -71,11 +75,19 @@ def aggregate_by_key(df: DataFrame, keys: list[str], value: str, agg: Aggregator
     n_keys = len(keys)
     partial_arrow = _arrow(state_schema)
     out_arrow = _arrow(out_schema)
-    create, add, merge, finish = agg.create, agg.add, agg.merge, agg.finish
+    create, add, merge, finish, partial = agg.create, agg.add, agg.merge, agg.finish, agg.partial
 
     def fold_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         states: dict[tuple, tuple] = {}
         for batch in batches:
+            if partial is not None:
+                part = partial(pa.Table.from_batches([batch]), keys, value)
+                cols = [part.column(i).to_pylist() for i in range(part.num_columns)]
+                for row in zip(*cols):
+                    k, st = row[:n_keys], row[n_keys:]
+                    prev = states.get(k)
+                    states[k] = st if prev is None else merge(prev, st)
+                continue
             key_cols = [batch.column(i).to_pylist() for i in range(n_keys)]
             values = batch.column(n_keys).to_pylist()
             for i, v in enumerate(values):

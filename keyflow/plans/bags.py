@@ -8,6 +8,8 @@ comparison; sums are 64-bit.
 
 from __future__ import annotations
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -83,8 +85,20 @@ def _gs_finish(s):
     return (n_rows, n, total if n else None, lo, hi, (total / n) if n else None)
 
 
+def _gs_partial(batch: pa.Table, keys: list[str], value: str) -> pa.Table:
+    """Rows, values, sum, min and max of one Arrow batch, per key."""
+    g = batch.group_by(keys, use_threads=False).aggregate(
+        [(value, "count", pc.CountOptions(mode="all")), (value, "count"), (value, "sum"),
+         (value, "min"), (value, "max")])
+    n = len(keys)
+    sums = pc.if_else(pc.equal(g.column(n + 1), 0), 0, g.column(n + 2))
+    cols = [g.column(i) for i in range(n)] + [g.column(n), g.column(n + 1), sums, g.column(n + 3), g.column(n + 4)]
+    return pa.table(cols, names=keys + ["n_rows", "n_values", "total", "smallest", "largest"])
+
+
 # A caller-defined accumulator over all values: rows, values, sum, min, max;
-# the mean is derived when it finishes.
+# the mean is derived when it finishes. The vectorised start folds whole
+# Arrow batches.
 GLOBAL_STATS = Aggregator(
     create=_gs_create,
     add=_gs_add,
@@ -92,6 +106,7 @@ GLOBAL_STATS = Aggregator(
     finish=_gs_finish,
     state_type="n_rows BIGINT, n_values BIGINT, total BIGINT, smallest INT, largest INT",
     output_type="n_rows BIGINT, n_values BIGINT, total BIGINT, smallest INT, largest INT, mean DOUBLE",
+    partial=_gs_partial,
 )
 
 

@@ -317,7 +317,17 @@ def _stats_merge(a, b):
     return (a[0] + b[0], a[1] + b[1], min(a[2], b[2]), max(a[3], b[3]))
 
 
-# A caller-defined accumulator: (count, sum, min, max) of the non-null values.
+def _stats_partial(batch: pa.Table, keys: list[str], value: str) -> pa.Table:
+    """(count, sum, min, max) of each key's non-null values in one Arrow batch."""
+    g = batch.group_by(keys, use_threads=False).aggregate(
+        [(value, "count"), (value, "sum"), (value, "min"), (value, "max")])
+    n = len(keys)
+    return pa.table([g.column(i) for i in range(n)] + [g.column(n + i) for i in range(4)],
+                    names=keys + ["n_values", "total", "smallest", "largest"])
+
+
+# A caller-defined accumulator: (count, sum, min, max) of the non-null values,
+# with a vectorised start for whole Arrow batches.
 VALUE_STATS = Aggregator(
     create=_stats_create,
     add=_stats_add,
@@ -325,6 +335,7 @@ VALUE_STATS = Aggregator(
     finish=lambda s: s,
     state_type="n_values BIGINT, total BIGINT, smallest INT, largest INT",
     output_type="n_values BIGINT, total BIGINT, smallest INT, largest INT",
+    partial=_stats_partial,
 )
 
 

@@ -183,3 +183,20 @@ def test_command_line_runs_a_job_with_parameters(spark, tmp_path):
     row = spark.read.parquet(out).first()
     expected = bags.threshold_filter_count_job(spark, data_dir("sf0.001"), 25).first()
     assert tuple(row) == tuple(expected) and row.threshold == 25
+
+
+def test_vectorised_start_equals_row_by_row_fold(spark, root):
+    from dataclasses import replace
+
+    from keyflow.functions.aggregator import aggregate_all, aggregate_by_key
+    from keyflow.plans.bags import GLOBAL_STATS
+    from keyflow.plans.keyed import VALUE_STATS
+
+    kv = keyed_values(spark, root).repartition(3)
+    fast = aggregate_by_key(kv, ["key"], "value", VALUE_STATS)
+    slow = aggregate_by_key(kv, ["key"], "value", replace(VALUE_STATS, partial=None))
+    assert canonical(fast.collect()) == canonical(slow.collect())
+    nums = numbers(spark, root).repartition(3)
+    empty = (0, 0, None, None, None, None)
+    assert canonical(aggregate_all(nums, "value", GLOBAL_STATS, empty).collect()) == \
+        canonical(aggregate_all(nums, "value", replace(GLOBAL_STATS, partial=None), empty).collect())
