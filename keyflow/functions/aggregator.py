@@ -116,10 +116,10 @@ def aggregate_by_key(df: DataFrame, keys: list[str], value: str, agg: Aggregator
                 schema=out_arrow,
             )
 
-    # Phase 2: the hash exchange on the keys brings every partial state of a key
-    # into one partition, where one pass merges them all.
-    partial = df.select(*keys, value).mapInArrow(fold_partition, state_schema)
-    return partial.repartition(*keys).mapInArrow(merge_partition, out_schema)
+    # Phase 1 folds each partition; in phase 2 the hash exchange on the keys
+    # brings every partial state of a key into one partition, merged in one pass.
+    partial_states = df.select(*keys, value).mapInArrow(fold_partition, state_schema)
+    return partial_states.repartition(*keys).mapInArrow(merge_partition, out_schema)
 
 
 def aggregate_all(df: DataFrame, value: str, agg: Aggregator, empty: tuple) -> DataFrame:
