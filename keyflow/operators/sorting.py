@@ -9,9 +9,10 @@ with a unique column (a record id) lets a hot key's rows spread over several
 range partitions instead of one; it also makes every position fixed.
 
 Positions (1-based ranks over the whole order) are numbered without a window
-over the whole table: the sorted rows are checkpointed with their partition id
-and their index inside the partition, the partition sizes (one row per
-partition) give each partition's offset, and position = offset + index + 1.
+over the whole table: the sorted rows are checkpointed (or, when the result is
+to be stored anyway, written once) with their partition id and their index
+inside the partition, the partition sizes (one row per partition) give each
+partition's offset, and position = offset + index + 1.
 """
 
 from __future__ import annotations
