@@ -245,6 +245,28 @@ FROM (SELECT DISTINCT * FROM keyed_values) GROUP BY key
 """
 
 
+def replay_report(spark: SparkSession, root: str) -> DataFrame:
+    """Per feed source: rows received, distinct rows, and replayed copies
+    (rows equal in every column to an earlier one).
+
+    The first aggregate counts each distinct row (null equal to null) with a
+    map-side combine; the second sums those counts per source.
+    """
+    kv = keyed_values(spark, root)
+    per_row = kv.groupBy(*kv.columns).agg(F.count(F.lit(1)).alias("_n"))
+    return per_row.groupBy("source").agg(
+        F.sum("_n").alias("n_rows"), F.count(F.lit(1)).alias("n_distinct"),
+        (F.sum("_n") - F.count(F.lit(1))).alias("n_replayed"))
+
+
+REPLAY_REPORT_SQL = """
+SELECT source, CAST(sum(n) AS BIGINT) AS n_rows, count(*) AS n_distinct, CAST(sum(n) - count(*) AS BIGINT) AS n_replayed
+FROM (SELECT source, count(*) AS n FROM keyed_values
+      GROUP BY row_id, key, value, segment, source, event_time, loaded_at)
+GROUP BY source
+"""
+
+
 def keys_ranked_by_total(spark: SparkSession, root: str) -> DataFrame:
     """Keys ranked by total, largest first, null totals last, ties by key."""
     totals = agg.reduce_by_key(keyed_values(spark, root), "key", "value")
