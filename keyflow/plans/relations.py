@@ -15,6 +15,11 @@ from keyflow.operators import sets
 from keyflow.sources.tables import keyed_flags, keyed_texts, keyed_values
 
 
+# Keys holding at least this share of the feed are salted in joins; at most
+# 1 / HOT_SHARE keys qualify.
+HOT_SHARE = 0.01
+
+
 def _values(spark, root):
     return keyed_values(spark, root).select("key", "row_id", "value")
 
@@ -25,7 +30,7 @@ def _flags(spark, root):
 
 def join_inner(spark: SparkSession, root: str) -> DataFrame:
     """Every pair of a feed row and a flag row with equal keys."""
-    return joins.keyed_join(_values(spark, root), _flags(spark, root), "key", "inner")
+    return joins.keyed_join(_values(spark, root), _flags(spark, root), "key", "inner", hot_share=HOT_SHARE)
 
 
 JOIN_INNER_SQL = """
@@ -36,7 +41,7 @@ FROM keyed_values v JOIN keyed_flags f ON v.key IS NOT DISTINCT FROM f.key
 
 def join_left_outer(spark: SparkSession, root: str) -> DataFrame:
     """The inner pairs plus every feed row without a flag, flagged has_right = false."""
-    return joins.keyed_join(_values(spark, root), _flags(spark, root), "key", "left")
+    return joins.keyed_join(_values(spark, root), _flags(spark, root), "key", "left", hot_share=HOT_SHARE)
 
 
 JOIN_LEFT_OUTER_SQL = """
@@ -47,7 +52,7 @@ FROM keyed_values v LEFT JOIN keyed_flags f ON v.key IS NOT DISTINCT FROM f.key
 
 def join_right_outer(spark: SparkSession, root: str) -> DataFrame:
     """The inner pairs plus every flag row without feed rows, flagged has_left = false."""
-    return joins.keyed_join(_values(spark, root), _flags(spark, root), "key", "right")
+    return joins.keyed_join(_values(spark, root), _flags(spark, root), "key", "right", hot_share=HOT_SHARE)
 
 
 JOIN_RIGHT_OUTER_SQL = """
@@ -58,7 +63,7 @@ FROM keyed_values v RIGHT JOIN keyed_flags f ON v.key IS NOT DISTINCT FROM f.key
 
 def join_full_outer(spark: SparkSession, root: str) -> DataFrame:
     """The inner pairs plus the unmatched rows of both sides, with presence flags."""
-    return joins.keyed_join(_values(spark, root), _flags(spark, root), "key", "full")
+    return joins.keyed_join(_values(spark, root), _flags(spark, root), "key", "full", hot_share=HOT_SHARE)
 
 
 JOIN_FULL_OUTER_SQL = """

@@ -293,6 +293,21 @@ def test_null_keys_match_each_other(spark):
     assert len(full) == 2 + 2 + 2 + 1
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "right", "full"])
+def test_salted_joins_equal_plain_joins(spark, how):
+    # Made-up rows: key "hot" holds most left rows; "cold" has no right row;
+    # "lone" has no left row; null keys on both sides.
+    left_rows = [("hot", i) for i in range(200)] + [("cold", 1), ("warm", 2), (None, 3), (None, 4)]
+    right_rows = [("hot", True), ("hot", None), ("warm", False), ("lone", True), (None, False)]
+    left = from_rows(spark, left_rows, "key STRING, value INT", num_partitions=3)
+    right = from_rows(spark, right_rows, "key STRING, flag BOOLEAN", num_partitions=2)
+    plain = joins.keyed_join(left, right, "key", how)
+    salted = joins.keyed_join(left, right, "key", how, hot_share=0.1, slices=7)
+    assert salted.columns == plain.columns
+    assert sorted(map(repr, salted.collect())) == sorted(map(repr, plain.collect()))
+    assert [r.key for r in joins.hot_keys(left, "key", 0.1).collect()] == ["hot"]
+
+
 def test_outer_join_tells_no_match_from_null_flag(spark):
     left = from_rows(spark, [("A", 1), ("B", 2)], "key STRING, value INT")
     right = from_rows(spark, [("A", None)], "key STRING, flag BOOLEAN")

@@ -45,6 +45,7 @@ def test_keyed_join_row_counts(spark, left, right, how):
     lhs = from_rows(spark, left, "key STRING, value INT", num_partitions=2)
     rhs = from_rows(spark, right, "key STRING, flag INT", num_partitions=2)
     got = joins.keyed_join(lhs, rhs, "key", how).count()
+    assert joins.keyed_join(lhs, rhs, "key", how, hot_share=0.2, slices=3).count() == got
     lc, rc = Counter(k for k, _ in left), Counter(k for k, _ in right)
     inner = sum(n * rc[k] for k, n in lc.items())
     lone_left = sum(n for k, n in lc.items() if k not in rc)
