@@ -60,3 +60,10 @@ def decimal_text(c: str | Column) -> Column:
 def count_where(cond: Column) -> Column:
     """Number of rows for which ``cond`` is true (null counts as false)."""
     return F.count_if(F.coalesce(cond, F.lit(False)))
+
+
+def is_one_of(c: str | Column, values: list) -> Column:
+    """``c`` equals one of ``values``; a None among them matches a null ``c``."""
+    present = [v for v in values if v is not None]
+    test = col(c).isin(present) if present else F.lit(False)
+    return (test | col(c).isNull()) if None in values else test

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from keyflow.functions.columns import null_safe_equal
+from keyflow.operators.joins import copy_salts, hot_keys, spread_salt
 
 
 def union_all(*bags: DataFrame) -> DataFrame:
@@ -45,14 +46,27 @@ def intersection(left: DataFrame, right: DataFrame) -> DataFrame:
     return sides.where(F.col("_l") & F.col("_r")).select(*cols)
 
 
-def subtract(left: DataFrame, right: DataFrame, on: list[str] | None = None) -> DataFrame:
+def subtract(left: DataFrame, right: DataFrame, on: list[str] | None = None,
+             hot_share: float | None = None, slices: int = 16) -> DataFrame:
     """Rows of ``left`` whose ``on`` columns match no row of ``right``.
 
     Every copy of a matched value is removed and every copy of an unmatched one
     survives (bag subtraction of a set). ``on`` defaults to all columns of
     ``right``. A null matches a null. The right side is reduced to its distinct
     keys before the anti join.
+
+    With ``hot_share`` and a single ``on`` column, values holding at least that
+    share of the left rows are salted: their left rows are spread over
+    ``slices`` join keys and the matching right value is copied to each, so no
+    task receives all rows of a hot value.
     """
     keys = on or right.columns
     rhs = right.select(*keys).distinct()
-    return left.join(rhs, null_safe_equal(left, rhs, keys, keys), "left_anti")
+    if hot_share is None or len(keys) != 1:
+        return left.join(rhs, null_safe_equal(left, rhs, keys, keys), "left_anti")
+    key = keys[0]
+    hot = [r[0] for r in hot_keys(left, key, hot_share).collect()]
+    lhs_s = left.withColumn("_lsalt", spread_salt(left.columns, key, hot, slices))
+    rhs_s = rhs.withColumn("_rsalt", F.explode(copy_salts(key, hot, slices)))
+    cond = null_safe_equal(lhs_s, rhs_s, [key], [key]) & (lhs_s["_lsalt"] == rhs_s["_rsalt"])
+    return lhs_s.join(rhs_s, cond, "left_anti").drop("_lsalt")

@@ -23,6 +23,11 @@ from keyflow.sources.rows import int_range
 from keyflow.sources.tables import letters, numbers
 
 
+# Values holding at least this share of a bag are salted in subtractions;
+# at most 1 / HOT_SHARE values qualify.
+HOT_SHARE = 0.01
+
+
 def _bag(spark: SparkSession, root: str, bag: str) -> DataFrame:
     return numbers(spark, root).where(F.col("bag") == F.lit(bag))
 
@@ -189,7 +194,7 @@ def subtract_bag_values(spark: SparkSession, root: str) -> DataFrame:
     """Rows of bag first whose value occurs nowhere in bag second; repeats survive."""
     first = _bag(spark, root, "first").select("number_id", "value")
     second = _bag(spark, root, "second").select("value")
-    return sets.subtract(first, second, on=["value"])
+    return sets.subtract(first, second, on=["value"], hot_share=HOT_SHARE)
 
 
 SUBTRACT_BAG_VALUES_SQL = """

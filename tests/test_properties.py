@@ -34,6 +34,8 @@ def bag(spark, vals, parts=3):
 def test_subtract_and_intersection(spark, left, right):
     got = sorted((r.value for r in sets.subtract(bag(spark, left), bag(spark, right)).collect()), key=nulls_first)
     assert got == sorted((v for v in left if v not in right), key=nulls_first)
+    salted = sets.subtract(bag(spark, left), bag(spark, right), on=["value"], hot_share=0.2, slices=3).collect()
+    assert sorted((r.value for r in salted), key=nulls_first) == got
     common = sorted((r.value for r in sets.intersection(bag(spark, left), bag(spark, right)).collect()),
                     key=nulls_first)
     assert common == sorted(set(left) & set(right), key=nulls_first)
