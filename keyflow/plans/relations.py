@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyflow.functions.columns import null_safe_equal, total64
-from keyflow.operators import joins
+from keyflow.operators import aggregates, joins
 from keyflow.operators import sets
 from keyflow.sources.tables import keyed_flags, keyed_texts, keyed_values
 
@@ -179,6 +179,35 @@ FROM k LEFT JOIN v ON k.key IS NOT DISTINCT FROM v.key
 """
 
 
+def cogroup_chunks(spark: SparkSession, root: str, chunk_rows: int = 1_000) -> DataFrame:
+    """The three-way co-group in bounded pieces: per key and input table
+    (``origin``), that input's values in lists of at most ``chunk_rows``.
+
+    Each row fills the list of its own origin and leaves the other two empty.
+    A key's pieces of one origin together hold exactly that input's values for
+    the key, so concatenating them gives the lists of :func:`cogroup_three_flat`,
+    while no row grows with a hot key.
+    """
+    def tagged(df, origin, i, t, b):
+        return df.select("key", F.lit(origin).alias("origin"), F.struct(
+            i.cast("int").alias("i"), t.cast("string").alias("t"), b.cast("boolean").alias("b")).alias("v"))
+
+    none = F.lit(None)
+    rows = sets.union_all(
+        tagged(keyed_values(spark, root), "values", F.col("value"), none, none),
+        tagged(keyed_texts(spark, root), "texts", none, F.col("text"), none),
+        tagged(keyed_flags(spark, root), "flags", none, none, F.col("flag")),
+    )
+    chunks = aggregates.group_by_key_chunks(rows, ["key", "origin"], "v", chunk_rows)
+
+    def part(origin, field, dtype):
+        return F.when(F.col("origin") == origin, F.transform("values", lambda s: s[field])).otherwise(
+            F.array().cast(f"array<{dtype}>"))
+
+    return chunks.select("key", "origin", "chunk", "n_rows", part("values", "i", "int").alias("values"),
+                         part("texts", "t", "string").alias("texts"), part("flags", "b", "boolean").alias("flags"))
+
+
 def cogroup_group_sizes(spark: SparkSession, root: str) -> DataFrame:
     """Per key, its row counts in the feed, the texts and the flags (0 if absent)."""
     return joins.count_by_key_across({

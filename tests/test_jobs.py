@@ -200,3 +200,22 @@ def test_vectorised_start_equals_row_by_row_fold(spark, root):
     empty = (0, 0, None, None, None, None)
     assert canonical(aggregate_all(nums, "value", GLOBAL_STATS, empty).collect()) == \
         canonical(aggregate_all(nums, "value", replace(GLOBAL_STATS, partial=None), empty).collect())
+
+
+def test_cogroup_chunks_reassemble_the_flat_cogroup(spark, root):
+    pieces = relations.cogroup_chunks(spark, root, chunk_rows=40).collect()
+    assert all(c.n_rows <= 40 and len(c["values"]) + len(c.texts) + len(c.flags) == c.n_rows for c in pieces)
+    gathered = {}
+    for c in pieces:
+        lists = gathered.setdefault(c.key, ([], [], []))
+        lists[0].extend(c["values"])
+        lists[1].extend(c.texts)
+        lists[2].extend(c.flags)
+
+    def order(v):
+        return (v is not None, v)
+
+    flat = {r.key: (list(r["values"]), list(r.texts), list(r.flags))
+            for r in relations.cogroup_three_flat(spark, root).collect()}
+    assert {k: tuple(sorted(x, key=order) for x in v) for k, v in gathered.items()} == \
+        {k: tuple(sorted(x, key=order) for x in v) for k, v in flat.items()}
