@@ -29,6 +29,16 @@ def filter_rows(df: DataFrame, condition: Column) -> DataFrame:
     return df.where(condition)
 
 
+def filter_sql(df: DataFrame, condition: str, **params) -> DataFrame:
+    """Rows of ``df`` where the SQL ``condition`` holds, with named parameters.
+
+    ``filter_sql(df, "value < :threshold", threshold=10)`` binds the value as a
+    parameter, not as text spliced into the statement, so the plan is the same
+    as for a column expression and the filter still reaches the scan.
+    """
+    return df.sparkSession.sql(f"SELECT * FROM {{frame}} WHERE {condition}", args=params, frame=df)
+
+
 def project(df: DataFrame, **columns: Column) -> DataFrame:
     """One output row per input row, with the named column expressions."""
     return df.select(*[c.alias(name) for name, c in columns.items()])

@@ -79,6 +79,12 @@ def test_filter_below_threshold(spark):
     assert values_of(int_range(spark, 1, 100).where(below("value", 10))) == list(range(1, 10))
 
 
+def test_sql_filter_binds_the_threshold(spark):
+    from keyflow.operators.rows import filter_sql
+
+    assert values_of(filter_sql(int_range(spark, 1, 100), "value < :threshold", threshold=10)) == list(range(1, 10))
+
+
 def test_python_predicate_carries_its_threshold(spark):
     threshold = 10
 
