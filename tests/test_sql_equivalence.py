@@ -1,4 +1,4 @@
-"""Every job with a reference SQL statement returns exactly the rows of that SQL.
+"""Every job stated in SQL returns exactly the rows of that SQL.
 
 The SQL runs on DuckDB over the same Parquet files. Jobs and their SQL are
 found by name: job ``name`` beside constant ``NAME_SQL`` in the same module.
@@ -25,7 +25,7 @@ def _pairs():
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 @pytest.mark.parametrize("mod,name", list(_pairs()))
-def test_matches_reference_sql(spark, mod, name, folder):
+def test_matches_its_sql(spark, mod, name, folder):
     root = data_dir(folder)
     got = getattr(mod, name)(spark, root)
     expected = duck(root).execute(getattr(mod, f"{name.upper()}_SQL"))
