@@ -219,3 +219,31 @@ def test_cogroup_chunks_reassemble_the_flat_cogroup(spark, root):
             for r in relations.cogroup_three_flat(spark, root).collect()}
     assert {k: tuple(sorted(x, key=order) for x in v) for k, v in gathered.items()} == \
         {k: tuple(sorted(x, key=order) for x in v) for k, v in flat.items()}
+
+
+def test_salted_join_spreads_a_hot_key_over_tasks(spark):
+    from keyflow.operators import joins
+    from keyflow.sources.rows import from_rows
+
+    # Made-up rows: one key holds 400 of 420 left rows.
+    left = from_rows(spark, [("hot", i) for i in range(400)] + [(f"k{i}", i) for i in range(20)],
+                     "key STRING, value INT", num_partitions=4)
+    right = from_rows(spark, [("hot", True), ("hot", False)] + [(f"k{i}", True) for i in range(20)],
+                      "key STRING, flag BOOLEAN", num_partitions=2)
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1",
+                "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    previous = {k: spark.conf.get(k) for k in settings}
+    for k, v in settings.items():
+        spark.conf.set(k, v)
+    try:
+        def tasks_for_hot(df):
+            hot = df.where(F.col("key") == "hot").select(F.spark_partition_id().alias("p"))
+            return hot.distinct().count()
+
+        assert tasks_for_hot(joins.keyed_join(left, right, "key", "inner")) == 1
+        salted = joins.keyed_join(left, right, "key", "inner", hot_share=0.1, slices=8)
+        assert tasks_for_hot(salted) >= 4
+        assert salted.count() == 400 * 2 + 20
+    finally:
+        for k, v in previous.items():
+            spark.conf.set(k, v)
