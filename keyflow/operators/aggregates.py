@@ -1,9 +1,11 @@
 """Global and per-key aggregates: reduce, fold, aggregate, combine, group.
 
-Every aggregate here is a built-in Spark aggregate, planned as a partial
-aggregate in each map task, a shuffle of one row per key per task, and a final
-merge. A hot key holding a third of the rows therefore costs one partial row
-per task, not a third of the data in one task.
+The reducing aggregates here are built-in Spark aggregates, planned as a
+partial aggregate in each map task, a shuffle of one row per key per task, and
+a final merge. A hot key holding a third of the rows therefore costs one
+partial row per task, not a third of the data in one task. The grouping
+operators gather lists (bounded per row in the chunked forms), and
+:func:`map_groups` streams each whole group to a caller function.
 
 Sums are taken as 64-bit integers and never wrap. Nulls in a key column form
 one group, as they do in ``groupBy``. Null values are skipped by sums, counts
