@@ -321,6 +321,12 @@ def test_outer_join_tells_no_match_from_null_flag(spark):
     assert got == {"A": (None, True), "B": (None, False)}
 
 
+def test_broadcast_only_within_its_bound(spark):
+    small = int_range(spark, 1, 10)
+    assert joins.bounded_broadcast(small, 10) is not None
+    assert joins.bounded_broadcast(small, 9) is None
+
+
 def test_cartesian(spark):
     letters = from_rows(spark, [("a",), ("b",), ("c",)], "letter STRING")
     assert joins.cartesian(int_range(spark, 1, 4), letters).count() == 12

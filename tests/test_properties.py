@@ -105,3 +105,14 @@ def test_positions_follow_a_python_sort(spark, vals, parts, descending):
     present = sorted((v for v in vals if v is not None), reverse=descending)
     nulls = [None] * (len(vals) - len(present))
     assert got == (present + nulls if descending else nulls + present)
+
+
+@SETTINGS
+@given(rows=pairs, share=st.sampled_from([0.05, 0.1, 0.25, 0.5]))
+def test_hot_keys_are_few_and_exactly_the_heavy_ones(spark, rows, share):
+    df = from_rows(spark, rows, "key STRING, value INT", num_partitions=2)
+    hot = [r.key for r in joins.hot_keys(df, "key", share).collect()]
+    counts = Counter(k for k, _ in rows)
+    assert len(hot) <= int(1 / share)
+    assert sorted(hot, key=nulls_first) == sorted((k for k, n in counts.items() if n >= share * len(rows)),
+                                                  key=nulls_first)
