@@ -321,6 +321,14 @@ def test_outer_join_tells_no_match_from_null_flag(spark):
     assert got == {"A": (None, True), "B": (None, False)}
 
 
+def test_hot_key_share_and_slices_are_checked(spark):
+    df = ints(spark, [1, 2], name="key")
+    with pytest.raises(ValueError):
+        joins.hot_keys(df, "key", 0)
+    with pytest.raises(ValueError):
+        joins.keyed_join(df, df, "key", "inner", hot_share=0.5, slices=0)
+
+
 def test_broadcast_only_within_its_bound(spark):
     small = int_range(spark, 1, 10)
     assert joins.bounded_broadcast(small, 10) is not None
