@@ -60,6 +60,8 @@ def subtract(left: DataFrame, right: DataFrame, on: list[str] | None = None,
     ``slices`` join keys and the matching right value is copied to each, so no
     task receives all rows of a hot value.
     """
+    if slices < 1:
+        raise ValueError(f"slices must be at least 1, not {slices}")
     keys = on or right.columns
     rhs = right.select(*keys).distinct()
     if hot_share is None or len(keys) != 1:
