@@ -6,6 +6,10 @@ trimmed. Vector sums are position-wise and 64-bit.
 
 from __future__ import annotations
 
+from dataclasses import replace
+
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -42,12 +46,25 @@ def longer_text(a: str, b: str) -> str:
     return min(a, b)
 
 
+def longest_per_key(batch: pa.Table, keys: list[str], value: str) -> pa.Table:
+    """The vectorised start of :func:`longer_text` over one Arrow batch: per
+    key, its longest text (ties to the smallest), nulls skipped.
+    """
+    lengths = pc.utf8_length(batch.column(value))
+    ranked = batch.append_column("_len", lengths).sort_by(
+        [(k, "ascending") for k in keys] + [("_len", "descending"), (value, "ascending")], null_placement="at_end")
+    # "first" skips nulls, so a key whose texts are all null keeps a null text.
+    first = ranked.group_by(keys, use_threads=False).aggregate([(value, "first")])
+    return pa.table([first.column(k) for k in keys] + [first.column(f"{value}_first")], names=keys + [value])
+
+
 def udf_reduce_longest_text(spark: SparkSession, root: str) -> DataFrame:
     """Per key, its texts reduced with a caller-written Python merge that keeps
-    the longer text; partial reductions happen in every map task.
+    the longer text; partial reductions happen in every map task, starting
+    from whole Arrow batches.
     """
-    merge = reducer(longer_text, "STRING", finish=lambda t: (t, None if t is None else len(t)),
-                    output_type="text STRING, n_chars INT")
+    merge = replace(reducer(longer_text, "STRING", finish=lambda t: (t, None if t is None else len(t)),
+                            output_type="text STRING, n_chars INT"), partial=longest_per_key)
     return aggregate_by_key(keyed_texts(spark, root), ["key"], "text", merge)
 
 

@@ -247,3 +247,17 @@ def test_salted_join_spreads_a_hot_key_over_tasks(spark):
     finally:
         for k, v in previous.items():
             spark.conf.set(k, v)
+
+
+def test_vectorised_longest_text_equals_the_merge(spark, root):
+    from dataclasses import replace
+
+    from keyflow.functions.aggregator import aggregate_by_key, reducer
+    from keyflow.plans.texts_vectors import longer_text, longest_per_key
+    from keyflow.sources.tables import keyed_texts
+
+    plain = reducer(longer_text, "STRING")
+    texts = keyed_texts(spark, root).repartition(3)
+    fast = aggregate_by_key(texts, ["key"], "text", replace(plain, partial=longest_per_key))
+    slow = aggregate_by_key(texts, ["key"], "text", plain)
+    assert canonical(fast.collect()) == canonical(slow.collect())
