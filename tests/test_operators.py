@@ -314,6 +314,18 @@ def test_salted_joins_equal_plain_joins(spark, how):
     assert [r.key for r in joins.hot_keys(left, "key", 0.1).collect()] == ["hot"]
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "right", "full"])
+def test_salted_joins_with_sql_key_equality(spark, how):
+    # Made-up rows: a hot key and a hot null key; with SQL equality nulls match nothing.
+    left_rows = [("hot", i) for i in range(60)] + [(None, i) for i in range(30)] + [("x", 1)]
+    right_rows = [("hot", True), (None, False), (None, True), ("x", None), ("y", True)]
+    left = from_rows(spark, left_rows, "key STRING, value INT", num_partitions=3)
+    right = from_rows(spark, right_rows, "key STRING, flag BOOLEAN", num_partitions=2)
+    plain = joins.keyed_join(left, right, "key", how, null_safe=False)
+    salted = joins.keyed_join(left, right, "key", how, null_safe=False, hot_share=0.2, slices=4)
+    assert sorted(map(repr, salted.collect())) == sorted(map(repr, plain.collect()))
+
+
 def test_outer_join_tells_no_match_from_null_flag(spark):
     left = from_rows(spark, [("A", 1), ("B", 2)], "key STRING, value INT")
     right = from_rows(spark, [("A", None)], "key STRING, flag BOOLEAN")
