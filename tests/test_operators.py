@@ -410,3 +410,21 @@ def test_ordered_ranges(spark):
     assert [r.value for r in in_order] == list(range(999, -1, -1))
     parts = [r.part for r in in_order]
     assert parts == sorted(parts)
+
+
+def test_project_and_partition_sizes_without_a_count(spark):
+    from keyflow.operators.rows import project
+
+    df = int_range(spark, 1, 6, num_partitions=3)
+    doubled = project(df, value=F.col("value"), twice=F.col("value") * 2)
+    assert doubled.columns == ["value", "twice"]
+    assert sorted(tuple(r) for r in doubled.collect()) == [(i, 2 * i) for i in range(1, 7)]
+    sizes = partition_sizes(df).collect()
+    assert sum(r.n_rows for r in sizes) == 6 and len(sizes) == 3
+
+
+def test_mapping_whole_group_lists_equals_the_reduce(spark, pairs):
+    grouped = agg.group_by_key(pairs, "key", "value")
+    mapped = agg.map_group_lists(grouped, "values", agg.list_total, "total")
+    assert {r.key: r.total for r in mapped.collect()} == {"A": 4, "B": 4}
+    assert mapped.columns == ["key", "n_rows", "total"]
