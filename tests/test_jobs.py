@@ -261,3 +261,12 @@ def test_vectorised_longest_text_equals_the_merge(spark, root):
     fast = aggregate_by_key(texts, ["key"], "text", replace(plain, partial=longest_per_key))
     slow = aggregate_by_key(texts, ["key"], "text", plain)
     assert canonical(fast.collect()) == canonical(slow.collect())
+
+
+def test_command_line_lists_every_job(capsys):
+    from keyflow.__main__ import available_jobs, main
+
+    jobs = dict(available_jobs())
+    assert "keyed.reduce_by_key" in jobs and "sorts.sort_showcase_job" in jobs
+    main(["--list"])
+    assert "relations.join_full_outer" in capsys.readouterr().out
