@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import functools
 import zlib
 
 import numpy as np
@@ -45,7 +46,7 @@ def crc_fold(doc_id: int | None, folds: int) -> int:
 class WordHashes(dict):
     """64-bit hashes of words, remembered until ``limit`` distinct words are held."""
 
-    def __init__(self, limit: int = 500_000):
+    def __init__(self, limit: int):
         self.limit = limit
 
     def __missing__(self, word: bytes) -> int:
@@ -60,3 +61,9 @@ class WordHashes(dict):
         # bytes.lower and bytes.split know ASCII letters and ASCII white space only.
         words = (text or "").encode("utf-8", "surrogatepass").lower().split()
         return np.fromiter(map(self.__getitem__, words), np.uint64, len(words))
+
+
+@functools.cache
+def word_hashes() -> WordHashes:
+    """The word hashes of this process; a worker keeps them from task to task."""
+    return WordHashes(limit=1_000_000)
