@@ -12,6 +12,7 @@ A group leaves a few sequences partly empty, however large the corpus is.
 from __future__ import annotations
 
 import array
+import functools
 import os
 import re
 import zlib
@@ -37,7 +38,7 @@ class TokenIds(dict):
     of being split and merged again. At most ``limit`` words are remembered.
     """
 
-    def __init__(self, file: str, limit: int = 500_000):
+    def __init__(self, file: str, limit: int = 1_000_000):
         from tokenizers import Tokenizer
 
         self.encode = Tokenizer.from_file(file).encode
@@ -59,6 +60,12 @@ class TokenIds(dict):
         return b"".join(map(self.__getitem__, words))
 
 
+@functools.cache
+def token_ids(file: str) -> TokenIds:
+    """The token ids of this process; a worker keeps them from task to task."""
+    return TokenIds(file)
+
+
 def tokenize_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = 1024, end_id: int = 2) -> DataFrame:
     """The token pieces of ``docs`` (doc_id, text): :data:`PIECES`.
 
@@ -72,7 +79,7 @@ def tokenize_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = 1024,
     end = array.array("I", [end_id]).tobytes()
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens = TokenIds(tokenizer_file)
+        tokens = token_ids(tokenizer_file)
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist()):
