@@ -141,7 +141,8 @@ HELD_THRESHOLD = 10
 
 def threshold_filter_count_job(spark: SparkSession, root: str, threshold: int = 10) -> DataFrame:
     """Rows below the job's own threshold and below the caller's, in one pass."""
-    return numbers(spark, root).agg(
+    # No other row counts, and the scan can skip them.
+    return numbers(spark, root).where(below("value", max(HELD_THRESHOLD, threshold))).agg(
         F.lit(threshold).cast("int").alias("threshold"),
         count_where(below("value", HELD_THRESHOLD)).alias("held_count"),
         count_where(below("value", threshold)).alias("supplied_count"),
@@ -243,14 +244,11 @@ SELECT number_id, bag, value FROM numbers
 WHERE CAST(('0x' || substr(md5('42:' || CAST(number_id AS VARCHAR)), 1, 8)) AS UBIGINT) < 2147483648
 """
 
-# Letters can be paired with every row of a table only while they stay small.
-LETTERS_BROADCAST_ROWS = 10_000
-
 
 def cartesian_numbers_letters(spark: SparkSession, root: str) -> DataFrame:
     """Every numbers row paired with every letter, with a label for the pair."""
     nums = numbers(spark, root).select("number_id", "value")
-    pairs = cartesian(nums, letters(spark, root).select("letter"), LETTERS_BROADCAST_ROWS)
+    pairs = cartesian(nums, letters(spark, root).select("letter"))
     label = F.concat(F.lit("Int Value - "), decimal_text("value"), F.lit(", Char Value - "), F.col("letter"))
     return pairs.select("number_id", "value", "letter", label.alias("label"))
 

@@ -122,12 +122,12 @@ def group_by_key_chunks(spark: SparkSession, root: str, chunk_rows: int = 1_000)
     The bounded form of :func:`group_by_key`: a hot key becomes many rows of
     bounded size, built in parallel, instead of one row holding its whole group.
     """
-    return agg.group_by_key_chunks(keyed_values(spark, root), "key", "value", chunk_rows)
+    return agg.group_by_key_chunks(keyed_values(spark, root).select("key", "value", "row_id"), "key", "value", chunk_rows)
 
 
 def group_then_map_sum(spark: SparkSession, root: str) -> DataFrame:
     """Each key's values gathered and mapped to their total, in bounded slices."""
-    return agg.group_then_reduce(keyed_values(spark, root), "key", "value")
+    return agg.group_then_reduce(keyed_values(spark, root).select("key", "value", "row_id"), "key", "value")
 
 
 GROUP_THEN_MAP_SUM_SQL = REDUCE_BY_KEY_SQL

@@ -341,10 +341,13 @@ def test_hot_key_share_and_slices_are_checked(spark):
         joins.keyed_join(df, df, "key", "inner", hot_share=0.5, slices=0)
 
 
-def test_broadcast_only_within_its_bound(spark):
-    small = int_range(spark, 1, 10)
-    assert joins.bounded_broadcast(small, 10) is not None
-    assert joins.bounded_broadcast(small, 9) is None
+@pytest.mark.parametrize("how", ["inner", "left", "right", "full"])
+@pytest.mark.parametrize("hot", [None, ["a"]])
+def test_a_bag_joins_itself(spark, how, hot):
+    bag = spark.createDataFrame([("a", 1), ("a", 2), ("b", 3), (None, 4)], "key STRING, value INT")
+    got = joins.keyed_join(bag, bag, "key", how, hot=hot).select("key", "value", "value_right").collect()
+    assert sorted(map(tuple, got), key=str) == sorted(
+        [("a", 1, 1), ("a", 1, 2), ("a", 2, 1), ("a", 2, 2), ("b", 3, 3), (None, 4, 4)], key=str)
 
 
 def test_cartesian(spark):
