@@ -139,6 +139,7 @@ class NgramModel:
 
     def words(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The number (-1: unknown) and the count of each word."""
+        hashes, place = np.unique(hashes, return_inverse=True)
         number, count = np.full(len(hashes), -1), np.zeros(len(hashes), np.int64)
         files = len(self.first) - 1
         mine = (hashes % np.uint64(files)).astype(int)
@@ -148,7 +149,7 @@ class NgramModel:
             at = find(level, hashes[rows])
             number[rows] = np.where(at < 0, -1, at + self.first[file])
             count[rows] = np.where(at < 0, 0, level["count"][at])
-        return number, count
+        return number[place], count[place]
 
     def unigram(self, count: np.ndarray) -> np.ndarray:
         """Log10 of the smoothed share of words that occur ``count`` times."""
