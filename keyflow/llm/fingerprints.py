@@ -17,38 +17,41 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SAMPLES = 32
-#: Samples drawn by one row's expressions; more make code that the JVM no longer compiles.
-_AT_ONCE = 1
 _DIGITS = 8
 _QUANTILES = 4_096
 
 
-def _ranked(bags: DataFrame, first: Column) -> DataFrame:
-    """``bags`` with the logarithms of each weighted word's ranks in the samples from ``first`` on.
+def _gamma_quantiles(largest_first: bool) -> np.ndarray:
+    """Quantiles of a gamma variable of shape 2: 4,096 in all, then 4,096 within the first of these.
 
-    Two draws of an exponential variable sum to a gamma variable of shape 2. They are
-    looked up among its quantiles, which is cheaper than a logarithm. The draws are
-    columns of their own, so that each is made once.
+    The first ones are the smallest, or the largest if so asked. Among many words the
+    winner has such a value, so these are told apart to 1 in 16 million.
     """
-    exponential = F.lit(-np.log((np.arange(_QUANTILES) + 0.5) / _QUANTILES))
+    x = np.geomspace(1e-5, 50, 400_000)
+    share = (1 + x[::-1]) * np.exp(-x[::-1]) if largest_first else -np.expm1(-x) - x * np.exp(-x)
+    middle = (np.arange(_QUANTILES) + 0.5) / _QUANTILES
+    return np.interp(np.concatenate([middle, middle / _QUANTILES]), share, x[::-1] if largest_first else x)
 
-    def draw(bits: Column, at: int) -> Column:
-        return F.get(exponential, F.shiftrightunsigned(bits, at).bitwiseAND(F.lit(_QUANTILES - 1)).cast("int"))
 
-    samples = range(_AT_ONCE)
-    hashed = bags.select("*", *[F.xxhash64("__term", first + i).alias(f"__bits{i}") for i in samples])
-    drawn = hashed.select(
-        *bags.columns, *[(draw(hashed[f"__bits{i}"], 0) + draw(hashed[f"__bits{i}"], 12)).alias(f"__step{i}") for i in samples],
-        *[(draw(hashed[f"__bits{i}"], 24) + draw(hashed[f"__bits{i}"], 36)).alias(f"__level{i}") for i in samples],
-        # The uniform draw has bits of its own, and more of them, so that no two words rank alike.
-        *[((F.shiftrightunsigned(F.xxhash64(f"__bits{i}"), 12) + F.lit(0.5)) * F.lit(2.0 ** -52)).alias(f"__shift{i}")
-          for i in samples])
-
-    def rank(i: int) -> Column:
-        step, shift = F.col(f"__step{i}"), F.col(f"__shift{i}")
-        return F.ln(f"__level{i}") - step * (F.floor(F.col("__weight") / step + shift) - shift + 1)
+def _ranked(bags: DataFrame) -> DataFrame:
+    """``bags`` (with __term, __weight and __sample) with ``__rank``, the logarithm of the word's rank in the sample.
 
-    return drawn.select(*bags.columns, *[rank(i).alias(f"__{i}") for i in samples])
+    Gamma variables are looked up among their quantiles, which is cheaper than logarithms.
+    The draws are columns of their own, so that each is made once.
+    """
+    def draw(quantiles: np.ndarray, at: int) -> Column:
+        first, within = (F.shiftrightunsigned("__bits", bit).bitwiseAND(F.lit(_QUANTILES - 1)).cast("int")
+                         for bit in (at, at + 12))
+        return F.get(F.lit(quantiles), F.when(first == 0, within + _QUANTILES).otherwise(first))
+
+    drawn = bags.select("*", F.xxhash64("__term", "__sample").alias("__bits")).select(
+        *bags.columns, draw(_gamma_quantiles(largest_first=True), 0).alias("__step"),
+        draw(np.log(_gamma_quantiles(largest_first=False)), 24).alias("__level"),
+        # The uniform draw has bits of its own, and more of them, so that no two words rank alike.
+        ((F.shiftrightunsigned(F.xxhash64("__bits"), 12) + F.lit(0.5)) * F.lit(2.0 ** -52)).alias("__shift"))
+    step, shift = F.col("__step"), F.col("__shift")
+    rank = F.col("__level") - step * (F.floor(F.col("__weight") / step + shift) - shift + 1)
+    return drawn.select(*bags.columns, rank.alias("__rank"))
 
 
 def fingerprint(texts: DataFrame, keys: list[str], text: str = "text", samples: int = SAMPLES) -> DataFrame:
@@ -57,19 +60,17 @@ def fingerprint(texts: DataFrame, keys: list[str], text: str = "text", samples:
     Words are runs without white space, in lower case; null text counts as empty, and all
     texts without words have one fingerprint. Rows that share their keys form one bag of
     words. Where ``texts`` is partitioned by some of the keys, no words are shuffled. No
-    rows give no rows. ``samples`` must be a multiple of 8.
+    rows give no rows.
     """
-    if samples < _AT_ONCE or samples % _AT_ONCE:
-        raise ValueError(f"samples must be a multiple of {_AT_ONCE}")
+    if samples < 1:
+        raise ValueError("samples must be at least 1")
     words = F.split(F.btrim(F.lower(F.coalesce(F.col(text), F.lit(""))), F.lit(" \t\n\x0b\f\r")), r"[\x20\x09-\x0D]+")
     bags = (texts.select(*keys, F.explode(words).alias("__word"))
             .groupBy(*keys, F.xxhash64("__word").alias("__term")).agg(F.ln(F.count(F.lit(1))).alias("__weight")))
-    blocks = F.explode(F.array(*map(F.lit, range(samples // _AT_ONCE)))).alias("__block")
-    blocks = bags.select("*", blocks)
-    won = _ranked(blocks, F.col("__block") * _AT_ONCE).groupBy(*keys, "__block").agg(
-        *[F.min(f"__{i}").alias(f"__{i}") for i in range(_AT_ONCE)])
-    digits = F.concat(*[F.right(F.lpad(F.hex(F.xxhash64(f"__{i}")), 16, "0"), F.lit(_DIGITS)) for i in range(_AT_ONCE)])
-    parts = F.array_sort(F.collect_list(F.struct("__block", digits.alias("digits"))))
+    sampled = bags.select("*", F.explode(F.array(*map(F.lit, range(samples)))).alias("__sample"))
+    won = _ranked(sampled).groupBy(*keys, "__sample").agg(F.min("__rank").alias("__rank"))
+    digits = F.right(F.lpad(F.hex(F.xxhash64("__rank")), 16, "0"), F.lit(_DIGITS))
+    parts = F.array_sort(F.collect_list(F.struct("__sample", digits.alias("digits"))))
     return won.groupBy(*keys).agg(F.array_join(parts["digits"], "").alias("fingerprint"))
 
 
