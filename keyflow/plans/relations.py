@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from keyflow.functions.columns import null_safe_equal, total64
 from keyflow.operators import aggregates, joins
 from keyflow.operators import sets
+from keyflow.sources.storage import new_output_dir, write_table
 from keyflow.sources.tables import keyed_flags, keyed_texts, keyed_values
 
 
@@ -300,3 +301,27 @@ FROM (SELECT key, 0 AS src, value, CAST(NULL AS BOOLEAN) AS flag FROM keyed_valu
       UNION ALL SELECT key, 2, NULL, flag FROM keyed_flags)
 GROUP BY key
 """
+
+
+def copartition_keyed_tables_job(spark: SparkSession, root: str, parts: int = 8, out: str | None = None) -> DataFrame:
+    """Store the keyed tables in ``parts`` parts by key, all by one rule, and count rows and keys of each part.
+
+    The tables lie in sub-folders ``values``, ``texts`` and ``flags`` of ``out``, each with
+    folders ``part=0`` and so on. A part that holds a hot key is written by several tasks.
+    ``origin`` 'all' stands for the three tables together.
+    """
+    out = out or new_output_dir(spark, "copartitioned")
+    part = F.pmod(F.xxhash64("key"), F.lit(parts)).cast("int").alias("part")
+    tables = {"values": keyed_values(spark, root), "texts": keyed_texts(spark, root), "flags": keyed_flags(spark, root)}
+    none = spark.range(parts).select(
+        F.explode(F.array(*map(F.lit, [*tables, "all"]))).alias("origin"), F.col("id").cast("int").alias("part"),
+        F.lit(0).cast("long").alias("n_rows"), F.lit(0).cast("long").alias("n_keys"))
+    counts = None
+    for origin, table in tables.items():
+        stored = write_table(table.select("*", part).hint("rebalance", "part"), f"{out}/{origin}", ["part"])
+        found = stored.groupBy("part", "key").agg(F.count(F.lit(1)).alias("n")).select(
+            F.explode(F.array(F.lit(origin), F.lit("all"))).alias("origin"), "part", "key", "n")
+        counts = found if counts is None else counts.union(found)
+    keys = counts.groupBy("origin", "part", "key").agg(F.sum("n").alias("n"))
+    found = keys.groupBy("origin", "part").agg(F.sum("n").alias("n_rows"), F.count(F.lit(1)).alias("n_keys"))
+    return none.union(found).groupBy("origin", "part").agg(F.sum("n_rows").alias("n_rows"), F.sum("n_keys").alias("n_keys"))

@@ -122,3 +122,16 @@ VECTOR_FOLD_SEEDED_SQL = (
         f"CAST(coalesce(sum(vec[{i + 1}]), 0) AS BIGINT)" for i in range(FOLD_WIDTH)
     ) + "] AS totals FROM vectors WHERE vec IS NOT NULL"
 )
+
+
+def word_count(spark: SparkSession, root: str) -> DataFrame:
+    """How often each lower-case word occurs in the keyed texts, and in how many of them.
+
+    Words are separated by Unicode white space. Each text lists its words once with and
+    once without repeats, so both counts come from one grouping.
+    """
+    words = F.regexp_extract_all(F.lower("text"), F.lit(r"[^\p{IsWhite_Space}]+"), F.lit(0))
+    lists = keyed_texts(spark, root).select(words.alias("words")).select(
+        F.posexplode(F.array("words", F.array_distinct("words"))).alias("distinct", "words"))
+    return lists.select("distinct", F.explode("words").alias("word")).groupBy("word").agg(
+        F.sum(1 - F.col("distinct")).alias("n"), F.sum("distinct").alias("n_texts"))
