@@ -20,7 +20,8 @@ in no fixed order. Values reach the functions as plain Python objects
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+import itertools
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from typing import Any
 
@@ -34,6 +35,8 @@ from pyspark.sql.types import StructType
 import keyflow.functions.python
 
 _GLOBAL = "_all"
+#: Keys whose states one task holds before it passes them on, and rows it returns at a time.
+KEYS_HELD, ROWS_A_BATCH = 100_000, 10_000
 
 
 @dataclass(frozen=True)
@@ -77,6 +80,11 @@ def aggregate_by_key(df: DataFrame, keys: list[str], value: str, agg: Aggregator
     out_arrow = _arrow(out_schema)
     create, add, merge, finish, partial = agg.create, agg.add, agg.merge, agg.finish, agg.partial
 
+    def batches_of(rows: Iterable[tuple], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+        for some in itertools.batched(rows, ROWS_A_BATCH):
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(list(c), type=f.type) for c, f in zip(zip(*some), schema, strict=True)], schema=schema)
+
     def fold_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         states: dict[tuple, tuple] = {}
         for batch in batches:
@@ -87,39 +95,40 @@ def aggregate_by_key(df: DataFrame, keys: list[str], value: str, agg: Aggregator
                     k, st = row[:n_keys], row[n_keys:]
                     prev = states.get(k)
                     states[k] = st if prev is None else merge(prev, st)
-                continue
-            key_cols = [batch.column(i).to_pylist() for i in range(n_keys)]
-            values = batch.column(n_keys).to_pylist()
-            for i, v in enumerate(values):
-                k = tuple(kc[i] for kc in key_cols)
-                s = states.get(k)
-                states[k] = create(v) if s is None else add(s, v)
-        if states:
-            rows = [k + s for k, s in states.items()]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(list(c), type=f.type) for c, f in zip(zip(*rows), partial_arrow, strict=True)],
-                schema=partial_arrow,
-            )
-
-    def merge_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        merged: dict[tuple, tuple] = {}
+            else:
+                key_cols = [batch.column(i).to_pylist() for i in range(n_keys)]
+                values = batch.column(n_keys).to_pylist()
+                for i, v in enumerate(values):
+                    k = tuple(kc[i] for kc in key_cols)
+                    s = states.get(k)
+                    states[k] = create(v) if s is None else add(s, v)
+            if len(states) >= KEYS_HELD:
+                yield from batches_of((k + s for k, s in states.items()), partial_arrow)
+                states.clear()
+        yield from batches_of((k + s for k, s in states.items()), partial_arrow)
+
+    def finished(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        key = state = None
         for batch in batches:
-            cols = [batch.column(i).to_pylist() for i in range(batch.num_columns)]
-            for row in zip(*cols):
+            for row in zip(*[batch.column(i).to_pylist() for i in range(batch.num_columns)]):
                 k, s = row[:n_keys], row[n_keys:]
-                prev = merged.get(k)
-                merged[k] = s if prev is None else merge(prev, s)
-        if merged:
-            rows = [k + tuple(finish(s)) for k, s in merged.items()]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(list(c), type=f.type) for c, f in zip(zip(*rows), out_arrow, strict=True)],
-                schema=out_arrow,
-            )
+                if k == key:
+                    state = merge(state, s)
+                    continue
+                if key is not None:
+                    yield key + tuple(finish(state))
+                key, state = k, s
+        if key is not None:
+            yield key + tuple(finish(state))
+
+    def merge_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from batches_of(finished(batches), out_arrow)
 
-    # Phase 1 folds each partition; in phase 2 the hash exchange on the keys
-    # brings every partial state of a key into one partition, merged in one pass.
+    # Phase 1 folds each partition and passes its states on whenever it holds many keys. In
+    # phase 2 the hash exchange brings every state of a key into one partition, where Spark's
+    # sort, which can spill, puts them side by side; so only one key's state is held at a time.
     partial_states = df.select(*keys, value).mapInArrow(fold_partition, state_schema)
-    return partial_states.repartition(*keys).mapInArrow(merge_partition, out_schema)
+    return partial_states.repartition(*keys).sortWithinPartitions(*keys).mapInArrow(merge_partition, out_schema)
 
 
 def aggregate_all(df: DataFrame, value: str, agg: Aggregator, empty: tuple) -> DataFrame:

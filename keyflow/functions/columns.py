@@ -11,8 +11,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Leading or trailing white space (space, tab, line breaks, form feed).
-_OUTER_SPACE = r"^\s+|\s+$"
+#: The characters that Unicode counts as white space.
+WHITE_SPACE = "\t\n\v\f\r \x85\xa0\u1680" + "".join(map(chr, range(0x2000, 0x200B))) + "\u2028\u2029\u202f\u205f\u3000"
 
 
 def col(c: str | Column) -> Column:
@@ -44,7 +44,7 @@ def name_key(c: str | Column) -> Column:
 
     Inner spaces stay; a null name gives null and an all-space name gives ''.
     """
-    return F.lower(F.regexp_replace(col(c), _OUTER_SPACE, ""))
+    return F.lower(F.btrim(col(c), F.lit(WHITE_SPACE)))
 
 
 def code_points(c: str | Column) -> Column:

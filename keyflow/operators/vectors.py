@@ -10,24 +10,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def _positions_totals(vecs: DataFrame, vec: str, groups: list[str]) -> DataFrame:
-    """Per group, the sorted list of (pos, total) over every position.
-
-    Exploding a vector stays inside the scan's stage; the per-position sums
-    are combined in each map task, so the shuffle carries one row per
-    (group, position) per task.
-    """
-    exploded = vecs.select(*groups, F.posexplode(vec).alias("pos", "x"))
-    per_pos = exploded.groupBy(*groups, "pos").agg(
-        F.coalesce(F.sum(F.col("x").cast("bigint")), F.lit(0).cast("bigint")).alias("t")
-    )
-    return per_pos.groupBy(*groups).agg(F.sort_array(F.collect_list(F.struct("pos", "t"))).alias("_pt"))
-
-
-def _cut(pt: str, width: str):
-    return F.transform(F.slice(F.col(pt), 1, F.col(width)), lambda s: s["t"])
-
-
 def vector_sum(df: DataFrame, vec: str) -> DataFrame:
     """One row: ``width``, the length of the shortest non-null vector, and
     ``totals``, the position-wise sums cut to that width.
@@ -45,20 +27,17 @@ def vector_sum_by(df: DataFrame, vec: str, groups: list[str]) -> DataFrame:
     """Per group: ``width`` (its shortest non-null vector), ``n_vectors`` and
     ``totals`` cut to the width. Groups without a non-null vector are absent.
     """
-    vecs = df.where(F.col(vec).isNotNull())
-    stats = vecs.groupBy(*groups).agg(
-        F.min(F.size(vec)).cast("int").alias("width"), F.count(F.lit(1)).alias("n_vectors")
-    )
-    sums = _positions_totals(vecs, vec, groups)
-    # Both sides hold one row per group; a global sum joins its two single rows on a constant.
-    on = groups or ["_g"]
-    if not groups:
-        stats, sums = stats.withColumn("_g", F.lit(0)), sums.withColumn("_g", F.lit(0))
-    joined = stats.join(sums, on, "left")
-    return joined.select(
-        *groups, "width", "n_vectors",
-        F.coalesce(_cut("_pt", "width"), F.array().cast("array<bigint>")).alias("totals"),
-    )
+    # A position before the first counts the vectors; all of them reach the positions within the
+    # width. Sums are combined in each map task, so one row per group and position is shuffled.
+    counted = F.concat(F.array(F.lit(0).cast("long")), F.col(vec).cast("array<bigint>"))
+    positions = df.where(F.col(vec).isNotNull()).select(*groups, F.posexplode(counted).alias("pos", "x")).groupBy(
+        *groups, "pos").agg(F.count(F.lit(1)).alias("n"), F.coalesce(F.sum("x"), F.lit(0)).alias("total"))
+    lists = positions.groupBy(*groups).agg(F.sort_array(F.collect_list(F.struct("pos", "n", "total"))).alias("_all"))
+    n_vectors = F.coalesce(F.get("_all", F.lit(0))["n"], F.lit(0))
+    within = F.filter("_all", lambda p: (p["pos"] > 0) & (p["n"] == n_vectors))
+    return lists.select(
+        *groups, F.when(n_vectors > 0, F.size(within)).alias("width"), n_vectors.alias("n_vectors"),
+        F.transform(within, lambda p: p["total"]).alias("totals"))
 
 
 def vector_fold(df: DataFrame, vec: str, width: int) -> DataFrame:

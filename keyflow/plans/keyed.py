@@ -389,6 +389,15 @@ def _top_merge(a, b):
     return (sorted(set(a[0]) | set(b[0]), reverse=True)[:TOP_N],)
 
 
+def _top_partial(batch: pa.Table, keys: list[str], value: str) -> pa.Table:
+    """Each key's largest distinct values in one Arrow batch."""
+    distinct = batch.group_by([*keys, value], use_threads=False).aggregate([]).sort_by([(value, "descending")])
+    groups = distinct.group_by(keys, use_threads=False).aggregate([(value, "list")])
+    # Nulls are sorted last.
+    tops = [[v for v in values[:TOP_N] if v is not None] for values in groups.column(f"{value}_list").to_pylist()]
+    return pa.table([*map(groups.column, keys), pa.array(tops, pa.list_(pa.int32()))], names=[*keys, "top"])
+
+
 # A combine-by-key accumulator with its own state type: the three largest
 # distinct values of a key, created from a value, grown by a value, merged.
 TOP_VALUES = Aggregator(
@@ -398,6 +407,7 @@ TOP_VALUES = Aggregator(
     finish=lambda s: (s[0],),
     state_type="top ARRAY<INT>",
     output_type="top_values ARRAY<INT>",
+    partial=_top_partial,
 )
 
 
@@ -427,14 +437,13 @@ def value_profile(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.
     """A caller's whole-group function: the sign profile of a key's values and
     its most frequent non-null value (ties to the smallest).
 
-    It streams through the group's batches keeping only a value histogram.
+    Rows are distinct values and ``n``, how often each occurs.
     """
-    n_rows = 0
     counts: Counter = Counter()
     for batch in batches:
-        values = batch.column("value").to_pylist()
-        n_rows += len(values)
-        counts.update(v for v in values if v is not None)
+        counts.update(dict(zip(batch.column("value").to_pylist(), batch.column("n").to_pylist())))
+    n_rows = counts.total()
+    counts.pop(None, None)
     neg = sum(c for v, c in counts.items() if v < 0)
     zero = counts.get(0, 0)
     pos = sum(c for v, c in counts.items() if v > 0)
@@ -449,8 +458,11 @@ def value_profile(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.
 
 
 def map_groups_custom(spark: SparkSession, root: str) -> DataFrame:
-    """A caller function applied to each key's whole group: its value profile."""
-    kv = keyed_values(spark, root).select("key", "value")
+    """A caller function applied to each key's whole group: its value profile.
+
+    Equal values are counted first, so a hot key's group is as small as its distinct values.
+    """
+    kv = agg.count_by_value(keyed_values(spark, root), ["key", "value"])
     return agg.map_groups(kv, "key", value_profile, VALUE_PROFILE_SCHEMA)
 
 

@@ -11,7 +11,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keyflow.functions.columns import fill_default, name_key
+from keyflow.functions.columns import WHITE_SPACE, fill_default, name_key
 from keyflow.functions.python import python_map
 from keyflow.operators import aggregates as agg
 from keyflow.operators import sets
@@ -73,7 +73,7 @@ FROM persons GROUP BY 1
 
 def normalize_names(names: pd.Series) -> pd.Series:
     """A caller's name normaliser: outer white space removed, then lower-cased."""
-    return names.str.strip().str.lower()
+    return names.str.strip(WHITE_SPACE).str.lower()
 
 
 def udf_name_normalizer(spark: SparkSession, root: str) -> DataFrame:

@@ -3,14 +3,20 @@
 from __future__ import annotations
 
 from collections import Counter
+from dataclasses import replace
 
+import pandas as pd
 import pytest
 import regex
 from pyspark.sql import functions as F
 
 from conftest import data_dir
+from keyflow.functions import aggregator
+from keyflow.functions.columns import name_key
 from keyflow.operators.running import running_by_key
 from keyflow.plans import history, relations, texts_vectors
+from keyflow.plans.keyed import TOP_VALUES
+from keyflow.plans.persons import normalize_names
 from keyflow.sources.tables import keyed_flags, keyed_texts, keyed_values
 
 
@@ -72,3 +78,23 @@ def test_copartitioned_tables(spark, tmp_path):
     assert all(len(parts) == 1 for parts in parts_of_key.values())
     assert all(got["all", p][0] == sum(got[origin, p][0] for origin in tables) for p in range(5))
     assert sum(got["all", p][1] for p in range(5)) == len(parts_of_key)
+
+
+def test_name_keys_ignore_every_kind_of_outer_white_space(spark):
+    names = ["　Ann Lee\xa0", " \tann lee\r\n", " ", None]
+    got = [r[0] for r in spark.createDataFrame([(n,) for n in names], "name STRING").select(name_key("name")).collect()]
+    assert got == ["ann lee", "ann lee", "", None]
+    assert [None if n is None else normalize_names(pd.Series([n]))[0] for n in names] == got
+
+
+def test_aggregator_passes_states_on_when_it_holds_many_keys(spark, monkeypatch):
+    monkeypatch.setattr(aggregator, "KEYS_HELD", 10)
+    monkeypatch.setattr(aggregator, "ROWS_A_BATCH", 7)
+    rows = spark.range(3_000).select((F.col("id") % 50).alias("key"), F.col("id").cast("int").alias("value")).coalesce(1)
+    got = aggregator.aggregate_by_key(rows, ["key"], "value", replace(TOP_VALUES, partial=None)).collect()
+    assert sorted(map(tuple, got)) == [(key, [2_950 + key, 2_900 + key, 2_850 + key]) for key in range(50)]
+
+
+def test_vector_sums_read_their_table_once(spark):
+    plan = texts_vectors.vector_sum(spark, data_dir("odd"))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("FileScan") == 1
