@@ -13,7 +13,7 @@ statistics cover every document, through grouped aggregation.
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -43,56 +43,96 @@ def _shape(text: str, words: list[bytes], distinct: set[bytes]) -> list[float]:
             sum(map(len, words)) / max(1, len(words)) / 10, np.log1p(len(words)) / 10]
 
 
+def _distinct_words(text: str | None) -> set[bytes]:
+    return set((text or "").encode("utf-8", "surrogatepass").lower().split())
+
+
+def _solve(times: Callable[[np.ndarray], np.ndarray], right: np.ndarray) -> np.ndarray:
+    """The x with ``times(x)`` equal to ``right``, by conjugate gradients."""
+    x, left = np.zeros(len(right)), right.copy()
+    along, size = left.copy(), left @ left
+    enough = 1e-6 * size
+    for _ in range(500):
+        if size <= enough:
+            break
+        image = times(along)
+        step = size / (along @ image)
+        x += step * along
+        left -= step * image
+        size, before = left @ left, size
+        along = left + size / before * along
+    return x
+
+
 @dataclass
 class TextClassifier:
     """Logistic regression over the make-up of a text and its telling words."""
 
     words: dict[bytes, int]
-    mean: np.ndarray
-    scale: np.ndarray
-    weights: np.ndarray  # the last one is the intercept
+    shape: np.ndarray  # a weight for each number of the make-up
+    weights: np.ndarray  # what each word adds where it occurs
+    intercept: float
 
     @classmethod
-    def fit(cls, texts: list[str | None], good: list[bool], telling: int = 500, penalty: float = 1.0) -> TextClassifier:
-        """Fit on labelled texts; a single class gives a constant verdict."""
+    def fit(cls, texts: list[str | None], good: list[bool], errors: float = 3.0, penalty: float = 1.0) -> TextClassifier:
+        """Fit on labelled texts; a single class gives a constant verdict.
+
+        Every word counts as telling whose shares of good and of bad texts lie at least
+        ``errors`` standard errors apart, however many these are: the words to reject a
+        text by are rare in a language that few texts are written in.
+        """
         good_ = np.array(good, float)
         seen = {True: Counter(), False: Counter()}
         for text, label in zip(texts, good):
-            seen[bool(label)].update(set((text or "").encode("utf-8", "surrogatepass").lower().split()))
+            seen[bool(label)].update(_distinct_words(text))
         n_good, n_bad = max(1, good_.sum()), max(1, (1 - good_).sum())
-        # How far apart the shares of good and bad texts with the word are, in standard errors.
-        gap = {word: abs(seen[True][word] / n_good - seen[False][word] / n_bad) / (n / len(texts)) ** 0.5
-               for word, n in (seen[True] + seen[False]).items() if n >= 5}
-        chosen = sorted(gap, key=lambda word: (-gap[word], word))[:telling]
-        model = cls({word: i for i, word in enumerate(chosen)}, np.zeros(1), np.ones(1), np.zeros(1))
-        x = model._features(texts)
-        model.mean, model.scale = x.mean(axis=0), x.std(axis=0) + 1e-3
-        x = np.column_stack([(x - model.mean) / model.scale, np.ones(len(x))])
-        weights, hold = np.zeros(x.shape[1]), penalty * np.eye(x.shape[1])
-        hold[-1, -1] = 1e-3
+        unit = (1 / n_good + 1 / n_bad) ** 0.5
+        telling = sorted(word for word, n in (seen[True] + seen[False]).items() if abs(
+            seen[True][word] / n_good - seen[False][word] / n_bad) >= errors * unit * (n / len(texts)) ** 0.5)
+        model = cls({word: i for i, word in enumerate(telling)}, np.zeros(0), np.zeros(0), 0.0)
+        shape, word, row = model._features(texts)
+        share = np.bincount(word, minlength=len(telling)) / max(1, len(texts))
+        mean = np.concatenate([shape.mean(axis=0), share])
+        scale = np.concatenate([shape.std(axis=0), np.sqrt(share * (1 - share))]) + 1e-3
+        k = shape.shape[1]
+
+        # Features are scaled to mean 0 and deviation 1 within the products, so that absent words take no room.
+        def times(weights: np.ndarray) -> np.ndarray:
+            own = weights[:-1] / scale
+            return shape @ own[:k] + np.bincount(row, own[k:][word], len(texts)) - mean @ own + weights[-1]
+
+        def across(rows: np.ndarray) -> np.ndarray:
+            sums = np.concatenate([rows @ shape, np.bincount(word, rows[row], len(telling))])
+            return np.append((sums - mean * rows.sum()) / scale, rows.sum())
+
+        weights, hold = np.zeros(len(mean) + 1), np.full(len(mean) + 1, penalty)
+        hold[-1] = 1e-3
         for _ in range(25):  # Newton's method
-            p = 1 / (1 + np.exp(-np.clip(x @ weights, -30, 30)))
-            step = np.linalg.solve((x * (p * (1 - p))[:, None]).T @ x + hold, x.T @ (good_ - p) - hold @ weights)
+            p = 1 / (1 + np.exp(-np.clip(times(weights), -30, 30)))
+            step = _solve(lambda v: across(p * (1 - p) * times(v)) + hold * v, across(good_ - p) - hold * weights)
             weights += step
             if np.abs(step).max() < 1e-4:
                 break
-        model.weights = weights
+        own = weights[:-1] / scale
+        model.shape, model.weights, model.intercept = own[:k], own[k:], float(weights[-1] - mean @ own)
         return model
 
-    def _features(self, texts: list[str | None]) -> np.ndarray:
-        rows = np.zeros((len(texts), len(_KINDS) + 6 + len(self.words)))
-        for row, text in zip(rows, texts):
+    def _features(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The make-up of each text, and the telling words that occur with the row of their text."""
+        shape, found, sizes = np.zeros((len(texts), len(_KINDS) + 6)), [], []
+        for row, text in zip(shape, texts):
             words = (text or "").encode("utf-8", "surrogatepass").lower().split()
             distinct = set(words)
-            shape = _shape(text or "", words, distinct)
-            row[:len(shape)] = shape
-            row[[len(shape) + self.words[word] for word in self.words.keys() & distinct]] = 1
-        return rows
+            row[:] = _shape(text or "", words, distinct)
+            mine = sorted(self.words[word] for word in self.words.keys() & distinct)
+            found += mine
+            sizes.append(len(mine))
+        return shape, np.array(found, np.int64), np.repeat(np.arange(len(texts)), np.array(sizes, np.int64))
 
     def log_odds(self, texts: list[str | None]) -> np.ndarray:
         """Log odds that each text is good, kept within 12 of even."""
-        x = (self._features(texts) - self.mean) / self.scale
-        return np.clip(x @ self.weights[:-1] + self.weights[-1], -12, 12)
+        shape, word, row = self._features(texts)
+        return np.clip(shape @ self.shape + np.bincount(row, self.weights[word], len(texts)) + self.intercept, -12, 12)
 
 
 def fit_classifier(docs: DataFrame, labels: DataFrame, most: int = 10_000) -> TextClassifier:

@@ -195,6 +195,18 @@ def test_fingerprints_estimate_weighted_jaccard(spark):
     assert near(1, 4) < 0.05
 
 
+def test_rare_words_reject_texts_beside_many_frequent_ones():
+    # Made-up words: 600 mark most bad texts, and one marks those of a rare language.
+    rng = random.Random(4)
+    junk, common, rare = ([f"{kind}{i}" for i in range(n)] for kind, n in (("junk", 600), ("word", 40), ("mot", 40)))
+    text = lambda words, *more: " ".join([*rng.choices(words, k=30), *more])
+    texts = [text(common) for _ in range(300)] + [" ".join(rng.sample(junk, 300)) for _ in range(100)] + [
+        text(rare) for _ in range(40)] + [text(rare, "vile") for _ in range(8)]
+    model = quality.TextClassifier.fit(texts, [True] * 300 + [False] * 100 + [True] * 40 + [False] * 8)
+    assert (model.log_odds([text(rare, "vile") for _ in range(20)]) < 0).all()
+    assert (model.log_odds([text(rare) for _ in range(20)]) > 0).all()
+
+
 def test_languages_of_unseen_texts(spark):
     rng = random.Random(3)
     words = {"xx": ["the", "and", "thing", "with"], "yy": ["der", "und", "nicht", "schön"]}
