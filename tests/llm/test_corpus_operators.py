@@ -104,8 +104,15 @@ def test_lines_that_resemble_an_earlier_one_go(spark):
             (3, f"{line}\nshort line"), (4, None)]
     found = repeated_lines.remove_repeated_lines(spark.createDataFrame(rows, "doc_id BIGINT, text STRING")).collect()
     assert {row.doc_id: (row.text, row.n_removed) for row in found} == {
-        1: (f"short line\n{near}", 0), 2: ("short line\nother words that nobody else has written", 1),
-        3: ("short line", 1), 4: (None, 0)}
+        1: (f"short line\n{near}", 0), 2: ("other words that nobody else has written", 2), 3: ("", 2), 4: (None, 0)}
+
+
+def test_short_lines_go_and_blank_ones_stay(spark):
+    rows = [(1, "Menu\n\n春眠不覚暁処処聞啼鳥\nread more here"), (2, "menu \n\n \n春眠不覚暁処処聞啼鳥\nread less here\nRead more here"),
+            (3, "春眠不覚暁\n\nMenu")]
+    found = repeated_lines.remove_repeated_lines(spark.createDataFrame(rows, "doc_id BIGINT, text STRING")).collect()
+    assert {row.doc_id: (row.text, row.n_removed) for row in found} == {
+        1: (rows[0][1], 0), 2: ("\n \nread less here", 3), 3: ("春眠不覚暁\n", 1)}
 
 
 def test_mix_meets_targets_and_prefers(spark):
