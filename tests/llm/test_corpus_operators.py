@@ -115,6 +115,15 @@ def test_short_lines_go_and_blank_ones_stay(spark):
         1: (rows[0][1], 0), 2: ("\n \nread less here", 3), 3: ("春眠不覚暁\n", 1)}
 
 
+def test_lines_go_from_long_documents_and_under_any_id(spark):
+    line, blank = "a line that is written twice", "\n" * (1 << 20)
+    rows = [(5, "only here and nowhere else"), (7, f"{blank}{line}\nanother one of its own\n{line}"),
+            ((1 << 44) + 5, f"{line}\nleft"), (-(1 << 62), "first of all"), (1 << 62, "First of all")]
+    found = repeated_lines.remove_repeated_lines(spark.createDataFrame(rows, "doc_id BIGINT, text STRING")).collect()
+    assert {row.doc_id: row.text for row in found} == {
+        5: rows[0][1], 7: f"{blank}{line}\nanother one of its own", (1 << 44) + 5: "left", -(1 << 62): "first of all", 1 << 62: ""}
+
+
 def test_mix_meets_targets_and_prefers(spark):
     docs = spark.range(3000).select(
         F.col("id").alias("doc_id"), F.repeat(F.lit("word "), (F.col("id") % 40 + 1).cast("int")).alias("text"),
