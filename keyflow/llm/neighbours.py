@@ -3,8 +3,8 @@
 Centroids come from halving a bounded sample again and again, so that their lists have
 about the same length. Each vector is filed under its nearest centroid and, near a
 boundary, under the next ones too. A query finds its nearest centroids by a walk over a
-graph of them, held in memory, and reads the lists whose distance stays within a ratio
-of the nearest one's. Lists that still grow long are cut into blocks.
+graph of them, held in memory, and reads as many lists as some queries need whose true
+neighbours are looked up among all vectors. Lists that still grow long are cut into blocks.
 
 Equal vectors are one vector to all of this, with the few smallest ids that any answer
 can need, so a vector that fills a third of the table costs as much as any other.
@@ -25,6 +25,8 @@ from keyflow.sources.storage import new_output_dir, write_table
 
 #: Vectors of one list, or queries for it, that a task holds at a time.
 BLOCK = 20_000
+#: So many queries are compared with all vectors, to learn how many lists to read.
+TRIED = 200
 
 
 def _unit(vectors: np.ndarray) -> np.ndarray:
@@ -93,8 +95,8 @@ def _vectors(column: pa.Array) -> np.ndarray:
     return np.array(column.to_pylist(), np.float64)
 
 
-def _filed(vectors: DataFrame, graph: CentroidGraph, most: int, ratio: float) -> DataFrame:
-    """(list, key, embedding): each vector with the lists within ``ratio`` times the nearest one's distance."""
+def _filed(vectors: DataFrame, graph: CentroidGraph, most: int, ratio: float | None = None) -> DataFrame:
+    """(list, key, embedding): each vector with its ``most`` nearest lists, within ``ratio`` times the nearest one's distance if given."""
     sent = vectors.sparkSession.sparkContext.broadcast(graph)  # as large as the sample at most
 
     def file(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -102,7 +104,7 @@ def _filed(vectors: DataFrame, graph: CentroidGraph, most: int, ratio: float) ->
             for at in range(0, batch.num_rows, 1_000):
                 part = batch.slice(at, 1_000)
                 found, distance = sent.value.nearest(_unit(_vectors(part["embedding"])), most)
-                row, nth = np.nonzero(distance <= ratio * distance[:, :1] + 1e-9)
+                row, nth = np.nonzero(np.isfinite(distance) if ratio is None else distance <= ratio * distance[:, :1] + 1e-9)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(found[row, nth].astype(np.int32)), *(part[name].take(pa.array(row)) for name in ("key", "embedding"))],
                     names=["list", "key", "embedding"])
@@ -110,9 +112,47 @@ def _filed(vectors: DataFrame, graph: CentroidGraph, most: int, ratio: float) ->
     return vectors.select("key", "embedding").mapInArrow(file, "list INT, key BIGINT, embedding ARRAY<DOUBLE>")
 
 
+def _lists_needed(vectors: DataFrame, asked: DataFrame, graph: CentroidGraph, count: int, copies: int, boundary: float,
+                  recall: float) -> int:
+    """How many lists a query reads to meet the share ``recall`` of its ``count`` nearest vectors.
+
+    Measured on :data:`TRIED` of the vectors ``asked`` for, against all ``vectors``.
+    """
+    tried = asked.orderBy(F.xxhash64("key", F.lit(2))).limit(TRIED).toPandas()
+    if not len(tried):
+        return 1
+    asks, most = _unit(np.array(tried["embedding"].tolist())), count + 1  # one more, for the vector itself
+
+    def best(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        score, key = np.full((len(asks), most), -np.inf), np.zeros((len(asks), most), np.int64)
+        for batch in batches:
+            for at in range(0, batch.num_rows, 1_000):
+                part = batch.slice(at, 1_000)
+                keys = np.broadcast_to(part["key"].to_numpy(), (len(asks), part.num_rows))
+                score = np.concatenate([score, asks @ _unit(_vectors(part["embedding"])).T], axis=1)
+                top = np.argpartition(-score, most - 1, axis=1)[:, :most]
+                score, key = np.take_along_axis(score, top, 1), np.take_along_axis(np.concatenate([key, keys], axis=1), top, 1)
+        ask, nth = np.nonzero(np.isfinite(score))
+        yield pa.RecordBatch.from_arrays([pa.array(ask), pa.array(key[ask, nth]), pa.array(score[ask, nth])],
+                                         names=["ask", "key", "score"])
+
+    nth = F.row_number().over(Window.partitionBy("ask").orderBy(F.desc("score"), "key"))
+    found = (vectors.select("key", "embedding").mapInArrow(best, "ask BIGINT, key BIGINT, score DOUBLE")
+             .withColumn("nth", nth).where(F.col("nth") <= most).select("ask", "key"))
+    near = vectors.join(F.broadcast(found), "key").select("ask", "key", "embedding").toPandas()
+    near = near[near["key"].to_numpy() != tried["key"].to_numpy()[near["ask"]]]
+    if not len(near):
+        return 1
+    distance = (graph.centroids ** 2).sum(axis=1) - 2 * asks @ graph.centroids.T
+    place = np.argsort(np.argsort(distance, axis=1, kind="stable"), axis=1)  # of each list in a query's order
+    lists, apart = graph.nearest(_unit(np.array(near["embedding"].tolist())), copies)
+    places = np.where(apart <= boundary * apart[:, :1] + 1e-9, place[near["ask"].to_numpy()[:, None], lists], len(graph.centroids))
+    return int(np.quantile(places.min(axis=1), recall, method="higher")) + 1
+
+
 def nearest_neighbours(vectors: DataFrame, is_query: Column, count: int = 5, list_size: int = 500,
-                       sample: int = 20_000, copies: int = 4, boundary: float = 1.1, lists: int = 32,
-                       ratio: float = 1.5) -> DataFrame:
+                       sample: int = 20_000, copies: int = 4, boundary: float = 1.1,
+                       recall: float = 0.97) -> DataFrame:
     """The ``count`` nearest found for each query: (query_id, rank, vec_id, score).
 
     ``vectors`` has ``vec_id`` and ``embedding``, all of one length; ``is_query`` is a
@@ -123,7 +163,8 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, count: int = 5, lis
 
     The centroids are fitted on ``sample`` vectors at most, chosen by a hash; a vector is
     filed under up to ``copies`` lists within ``boundary`` times its nearest distance, and
-    a query reads up to ``lists`` of them within ``ratio`` times its nearest one's.
+    a query reads as many of them as hold the share ``recall`` of the true neighbours of
+    some queries, which are compared with all vectors.
     """
     spark = vectors.sparkSession
 
@@ -148,7 +189,8 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, count: int = 5, lis
     queries = usable.where(is_query).select(F.col("vec_id").alias("query_id"), "key")
     asked = distinct.join(queries.select("key").distinct(), "key", "left_semi")
     filed = stored(_filed(distinct, graph, copies, boundary))
-    asking = stored(_filed(asked, graph, lists, ratio))
+    lists = _lists_needed(distinct, asked, graph, count, copies, boundary, recall)
+    asking = stored(_filed(asked, graph, lists))
 
     def blocks(df: DataFrame, name: str) -> DataFrame:
         return df.groupBy("list").agg(F.ceil(F.count(F.lit(1)) / F.lit(BLOCK)).alias(name))

@@ -250,3 +250,15 @@ def test_neighbours_match_all_pairs(spark):
         right += len(set(best) & {row.vec_id for row in found if row.query_id == query})
     assert len(found) == 40 and right >= 36
     assert neighbours.nearest_neighbours(spark.createDataFrame([], "vec_id BIGINT, embedding ARRAY<DOUBLE>"), F.lit(True)).count() == 0
+
+
+def test_neighbours_are_found_among_many_lists(spark):
+    vectors = np.random.default_rng(6).normal(size=(10_000, 16))
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id BIGINT, embedding ARRAY<DOUBLE>")
+    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    assert len(neighbours.CentroidGraph.fit(unit, 8).centroids) > 1_000
+    found = neighbours.nearest_neighbours(table, F.col("vec_id") % 50 == 0, list_size=8).collect()
+    score = unit[::50] @ unit.T
+    score[np.arange(200), np.arange(0, 10_000, 50)] = -2
+    best = np.argsort(-score, axis=1)[:, :5]
+    assert sum(row.vec_id in best[row.query_id // 50] for row in found) >= 0.9 * best.size
