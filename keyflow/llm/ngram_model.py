@@ -9,7 +9,7 @@ smoothed when the trie is built and quantised to 16 bits.
 
 Levels are cut into files that tasks write to the shared folder and every worker maps
 into memory; nothing passes through the driver but one row per file. The model grows with
-the corpus: all words are in it, and all pairs seen ``min_pairs`` times or more.
+the corpus: all words and all pairs are in it, unless ``min_pairs`` asks for those seen more often.
 """
 
 from __future__ import annotations
@@ -182,7 +182,7 @@ def _before(values: np.ndarray, starts: np.ndarray, end: int) -> np.ndarray:
     return previous
 
 
-def fit_model(docs: DataFrame, min_pairs: int = 2, discount: float = 0.75) -> NgramModel:
+def fit_model(docs: DataFrame, min_pairs: int = 1, discount: float = 0.75) -> NgramModel:
     """Learn from the whole ``text`` of every row of ``docs``; null counts as empty."""
     spark = docs.sparkSession
     folder = new_output_dir(spark, "ngram-model")

@@ -177,6 +177,12 @@ def test_trie_holds_a_distribution(spark, monkeypatch):
         assert p.sum() == pytest.approx(1, abs=0.01)
 
 
+def test_pairs_seen_once_count(spark):
+    docs = spark.createDataFrame([(1, "a b c"), (2, "d e f g")], "doc_id BIGINT, text STRING")
+    found = ngram_model.score_texts(docs, ngram_model.fit_model(docs)).collect()
+    assert len(found) == 2 and all(row.score > row.base_score + 0.3 for row in found)
+
+
 @pytest.mark.parametrize("size", [0, 1, 500])
 def test_elias_fano_finds_what_it_holds(size):
     values = np.unique(np.random.default_rng(size).integers(0, 1 << 40, size, dtype=np.uint64))
