@@ -16,7 +16,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-SAMPLES = 32
+SAMPLES = 128
 _DIGITS = 8
 _QUANTILES = 4_096
 

@@ -217,6 +217,15 @@ def test_fingerprints_estimate_weighted_jaccard(spark):
     assert near(1, 4) < 0.05
 
 
+def test_likeness_is_close_with_the_usual_samples(spark):
+    pairs = [(i, prose(100 + i, 40), prose(200 + i, 40)) for i in range(40)]
+    found = fingerprints.fingerprint(spark.createDataFrame(
+        [(i, part, text) for i, a, b in pairs for part, text in ((0, a), (1, f"{a} {b}"))], "doc_id INT, part INT, text STRING"),
+        ["doc_id", "part"]).groupBy("doc_id").pivot("part", [0, 1]).agg(F.first("fingerprint"))
+    near = [row.near for row in found.select(fingerprints.likeness(F.col("0"), F.col("1")).alias("near")).collect()]
+    assert len(near) == 40 and np.sqrt(np.mean((np.array(near) - 0.5) ** 2)) < 0.06
+
+
 def test_rare_words_reject_texts_beside_many_frequent_ones():
     # Made-up words: 600 mark most bad texts, and one marks those of a rare language.
     rng = random.Random(4)
