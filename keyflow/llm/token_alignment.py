@@ -13,6 +13,7 @@ which token of the other vocabulary a token usually stands for.
 from __future__ import annotations
 
 import array
+import base64
 import functools
 import hashlib
 import itertools
@@ -30,22 +31,14 @@ from keyflow.llm import corpus
 from keyflow.sources.storage import new_output_dir, write_table
 
 #: Bytes of text whose tokens a worker remembers, by the words they come from.
-REMEMBERED = 8_000_000
+REMEMBERED = 4_000_000
 #: Bytes of text whose documents travel together, unless a single one has more.
 PACK_BYTES = 8_000_000
 #: A space before anything but white space begins a token in both vocabularies, so texts are cut there.
 _CUT = re.compile(r"(?<=\S)(?= \S)")
 _IRREGULAR = re.compile(r" (?:\s|$)")
-
-
-def _byte_level() -> dict[str, int]:
-    """The byte that each character of a byte-level vocabulary stands for.
-
-    Printable Latin-1 characters stand for themselves, the other bytes follow from U+0100 on.
-    """
-    own = [b for b in range(256) if 33 <= b <= 126 or 161 <= b <= 255 and b != 173]
-    others = [b for b in range(256) if b not in own]
-    return {chr(b): b for b in own} | {chr(256 + i): b for i, b in enumerate(others)}
+#: How a byte-level vocabulary splits texts before it joins bytes to tokens.
+_SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
 class TwoVocabularies(dict):
@@ -57,14 +50,13 @@ class TwoVocabularies(dict):
 
     def __init__(self, byte_level_file: str, sentence_piece_file: str):
         import sentencepiece
-        from tokenizers import Tokenizer
+        import tiktoken
 
-        self.a = Tokenizer.from_file(byte_level_file)
-        self.a.encode_special_tokens = True
+        with open(byte_level_file, "rb") as file:
+            ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, file)}
+        self.a = tiktoken.Encoding("byte-level", pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens={})
         self.b = sentencepiece.SentencePieceProcessor(model_file=sentence_piece_file)
-        level = _byte_level()
-        self.bytes_a = {i: bytes(map(level.get, entry)) if all(c in level for c in entry) else entry.encode()
-                        for entry, i in self.a.get_vocab().items()}
+        self.bytes_a = {rank: token for token, rank in ranks.items()}
         pieces = map(self.b.id_to_piece, range(self.b.get_piece_size()))
         self.bytes_b = [bytes([int(piece[3:5], 16)]) if self.b.is_byte(i) else piece.replace("\u2581", " ").encode()
                         for i, piece in enumerate(pieces)]
@@ -72,7 +64,7 @@ class TwoVocabularies(dict):
 
     def encode(self, text: str) -> tuple[bytes, bytes] | None:
         raw = text.encode("utf-8", "surrogatepass")
-        a = self.a.encode(text, add_special_tokens=False).ids
+        a = self.a.encode_ordinary(text)
         b = self.b.encode(text[1:])
         parts_a, parts_b = [self.bytes_a[i] for i in a], [self.bytes_b[i] for i in b]
         if b"".join(parts_a) != raw or b"".join(parts_b) != raw:
@@ -257,8 +249,8 @@ def align_tokens(docs: DataFrame, byte_level_file: str | None = None, sentence_p
                  described: str = "groups: array<struct<a: array<int>, b: array<int>>>") -> DataFrame:
     """Align two vocabularies over ``docs`` (doc_id, text): one row per row, with its groups and links.
 
-    The files are a byte-level vocabulary for the tokenizers library (a) and a sentencepiece
-    model (b), by default ``byte_bpe_50k.json`` and ``piece_bpe_32k.model`` in the folder
+    The files are the ranks of a byte-level vocabulary (a, a file for tiktoken) and a sentencepiece
+    model (b), by default ``byte_bpe_50k.tiktoken`` and ``piece_bpe_32k.model`` in the folder
     that TOKENIZER_DIR names; executors read them under the same paths. Both see the text
     behind a space, and strings of special tokens as plain text.
 
@@ -270,7 +262,7 @@ def align_tokens(docs: DataFrame, byte_level_file: str | None = None, sentence_p
     Repeated rows count each; other columns are not used. No rows give no rows.
     """
     folder = os.environ.get("TOKENIZER_DIR", "")
-    files = (byte_level_file or os.path.join(folder, "byte_bpe_50k.json"),
+    files = (byte_level_file or os.path.join(folder, "byte_bpe_50k.tiktoken"),
              sentence_piece_file or os.path.join(folder, "piece_bpe_32k.model"))
     spark = docs.sparkSession
 
