@@ -27,7 +27,7 @@ def _value(text: str):
         return text
 
 
-PLAN_MODULES = ["keyed", "bags", "persons", "relations", "sorts", "texts_vectors", "history", "jobs"]
+PLAN_MODULES = ["keyed", "bags", "persons", "relations", "sorts", "texts_vectors", "history", "upkeep", "jobs"]
 
 
 def available_jobs() -> list[tuple[str, str]]:

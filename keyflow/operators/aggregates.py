@@ -3,7 +3,9 @@
 The reducing aggregates here are built-in Spark aggregates, planned as a
 partial aggregate in each map task, a shuffle of one row per key per task, and
 a final merge. A hot key holding a third of the rows therefore costs one
-partial row per task, not a third of the data in one task. The grouping
+partial row per task, not a third of the data in one task. With ``n_parts``, a
+keyed aggregate is delivered in exactly so many partitions, split by key once the
+rows are combined. The grouping
 operators gather lists (bounded per row in the chunked forms), and
 :func:`map_groups` streams each whole group to a caller function.
 
@@ -22,12 +24,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from keyflow.functions.columns import col, total64
+from keyflow.operators.partitions import split_into
 
 
 def _cols(keys: str | list[str]) -> list[str]:
     return [keys] if isinstance(keys, str) else list(keys)
 
 
+def _in_parts(df: DataFrame, keys: str | list[str], n_parts: int | None) -> DataFrame:
+    """``df``, one row per key, in exactly ``n_parts`` partitions if a number is given."""
+    return df if n_parts is None else split_into(df, n_parts, *_cols(keys))
+
+
 def count_rows(df: DataFrame, name: str = "n_rows") -> DataFrame:
     """One row: the number of rows, repeats and nulls included."""
     return df.agg(F.count(F.lit(1)).alias(name))
@@ -84,31 +92,34 @@ def count_by_value(df: DataFrame, cols: list[str], name: str = "n") -> DataFrame
     return df.groupBy(*cols).agg(F.count(F.lit(1)).alias(name))
 
 
-def reduce_by_key(df: DataFrame, keys: str | list[str], value: str, name: str = "total") -> DataFrame:
+def reduce_by_key(df: DataFrame, keys: str | list[str], value: str, name: str = "total",
+                  n_parts: int | None = None) -> DataFrame:
     """Per key, the 64-bit sum of its non-null values; null when it has none."""
-    return df.groupBy(*_cols(keys)).agg(total64(value).alias(name))
+    return _in_parts(df.groupBy(*_cols(keys)).agg(total64(value).alias(name)), keys, n_parts)
 
 
-def count_by_key(df: DataFrame, keys: str | list[str], name: str = "n_rows") -> DataFrame:
+def count_by_key(df: DataFrame, keys: str | list[str], name: str = "n_rows", n_parts: int | None = None) -> DataFrame:
     """Per key, its number of rows."""
-    return df.groupBy(*_cols(keys)).agg(F.count(F.lit(1)).alias(name))
+    return _in_parts(df.groupBy(*_cols(keys)).agg(F.count(F.lit(1)).alias(name)), keys, n_parts)
 
 
-def fold_by_key(df: DataFrame, keys: str | list[str], value: str, seed: int, segment: str) -> DataFrame:
+def fold_by_key(df: DataFrame, keys: str | list[str], value: str, seed: int, segment: str,
+                n_parts: int | None = None) -> DataFrame:
     """Per key, ``sum + seed * n_segments``: the seed is added once for every
     segment in which the key occurs, and not again when segments are merged.
     """
     ks = _cols(keys)
     per_segment = df.groupBy(*ks, segment).agg(total64(value).alias("_part"))
-    return per_segment.groupBy(*ks).agg(
+    return _in_parts(per_segment.groupBy(*ks).agg(
         F.count(F.lit(1)).alias("n_segments"),
         (F.coalesce(F.sum("_part"), F.lit(0).cast("bigint")) + F.lit(seed) * F.count(F.lit(1))).alias("total"),
-    )
+    ), ks, n_parts)
 
 
-def combine_sum_count(df: DataFrame, keys: str | list[str], value: str) -> DataFrame:
+def combine_sum_count(df: DataFrame, keys: str | list[str], value: str, n_parts: int | None = None) -> DataFrame:
     """Per key, the (sum, count) accumulator of its non-null values."""
-    return df.groupBy(*_cols(keys)).agg(total64(value).alias("total"), F.count(value).alias("n_values"))
+    combined = df.groupBy(*_cols(keys)).agg(total64(value).alias("total"), F.count(value).alias("n_values"))
+    return _in_parts(combined, keys, n_parts)
 
 
 def mean_by_key(df: DataFrame, keys: str | list[str], value: str) -> DataFrame:
@@ -125,7 +136,7 @@ def distinct_count_by_key(df: DataFrame, keys: str | list[str], value: str, name
     return df.groupBy(*_cols(keys)).agg(F.count_distinct(value).alias(name))
 
 
-def group_by_key(df: DataFrame, keys: str | list[str], value: str) -> DataFrame:
+def group_by_key(df: DataFrame, keys: str | list[str], value: str, n_parts: int | None = None) -> DataFrame:
     """Per key, ``n_rows`` and ``values``: every value of the key, repeats and
     nulls kept, in no particular order.
 
@@ -134,6 +145,8 @@ def group_by_key(df: DataFrame, keys: str | list[str], value: str) -> DataFrame:
     row count; when the values are to be reduced, use :func:`reduce_by_key`
     or :func:`group_then_reduce` instead, which never build the list.
     """
+    if n_parts is not None:  # lists are moved once, not again after the grouping
+        df = split_into(df, n_parts, *_cols(keys))
     wrapped = F.collect_list(F.struct(col(value).alias("v")))
     return (
         df.groupBy(*_cols(keys))
@@ -143,8 +156,9 @@ def group_by_key(df: DataFrame, keys: str | list[str], value: str) -> DataFrame:
 
 
 def _slice_by_key_size(df: DataFrame, keys: list[str], slice_rows: int) -> DataFrame:
-    """``df`` with ``_slice``: each key's rows cut into ceil(rows / slice_rows)
-    hash slices, so every slice holds about ``slice_rows`` rows.
+    """``df`` with ``_at`` and ``_slice``: each key's rows cut into ceil(rows / slice_rows)
+    slices by a hash of where they stand in ``df``, so every slice holds about
+    ``slice_rows`` rows, even if all rows are equal.
 
     The per-key counts come from a combined aggregate (one row per key); the
     join back to the rows is a keyed join whose skewed side adaptive execution
@@ -155,10 +169,11 @@ def _slice_by_key_size(df: DataFrame, keys: list[str], slice_rows: int) -> DataF
                           F.ceil(F.col("_n") / F.lit(slice_rows)).cast("int").alias("_slices"))
     cond = None
     for k in keys:
-        c = df[k].eqNullSafe(sized[f"_c_{k}"])
+        c = F.col(k).eqNullSafe(F.col(f"_c_{k}"))
         cond = c if cond is None else cond & c
-    with_slices = df.join(sized, cond).drop(*[f"_c_{k}" for k in keys])
-    return with_slices.withColumn("_slice", F.pmod(F.xxhash64(*df.columns), F.col("_slices")).cast("bigint"))
+    placed = df.withColumn("_at", F.monotonically_increasing_id())
+    with_slices = placed.join(sized, cond).drop(*[f"_c_{k}" for k in keys])
+    return with_slices.withColumn("_slice", F.pmod(F.xxhash64("_at"), F.col("_slices")).cast("bigint"))
 
 
 def group_by_key_chunks(df: DataFrame, keys: str | list[str], value: str, chunk_rows: int = 10_000) -> DataFrame:
@@ -175,8 +190,7 @@ def group_by_key_chunks(df: DataFrame, keys: str | list[str], value: str, chunk_
     """
     ks = _cols(keys)
     sliced = _slice_by_key_size(df, ks, chunk_rows)
-    row_hash = F.xxhash64(*df.columns)
-    in_slice = Window.partitionBy(*ks, "_slice").orderBy(row_hash, *[F.col(c) for c in df.columns])
+    in_slice = Window.partitionBy(*ks, "_slice").orderBy("_at")
     pieced = sliced.withColumn("_piece", F.floor((F.row_number().over(in_slice) - 1) / F.lit(chunk_rows)))
     # Grouping by (keys, slice, piece) reuses the window's partitioning on
     # (keys, slice), so the lists are built with no further shuffle.
@@ -203,13 +217,17 @@ def group_then_reduce(df: DataFrame, keys: str | list[str], value: str, slice_ro
     """Gather each key's values and map the whole group to its total, without
     gathering a hot key into one list.
 
-    Each key's rows are cut into hash slices of about ``slice_rows`` rows;
-    every slice is gathered and mapped to its total, and the slice totals of a
-    key are then added. The result equals the total of the whole group,
-    because addition is associative, and no list grows with the data.
+    Every ``slice_rows`` neighbouring rows of a partition are a slice. A key's
+    values are gathered within each slice and mapped to their total, and its totals
+    are then added. The result equals the total of the whole group, because addition
+    is associative, and no list is longer than a slice.
     """
     ks = _cols(keys)
-    parts = group_by_key(_slice_by_key_size(df, ks, slice_rows), ks + ["_slice"], value)
+    # Ids count the rows of each partition from a multiple of 2**33 on.
+    at = F.monotonically_increasing_id()
+    slices = df.select(*ks, value, (F.shiftright(at, 33) * F.lit(1 << 33) + F.floor(at.bitwiseAND(F.lit((1 << 33) - 1)) / F.lit(
+        slice_rows))).alias("_slice"))
+    parts = group_by_key(slices, ks + ["_slice"], value)
     slice_totals = parts.select(*ks, list_total(F.col("values")).alias("_t"))
     return slice_totals.groupBy(*ks).agg(F.sum("_t").alias("total"))
 

@@ -9,18 +9,19 @@ from keyflow.sources.storage import new_output_dir, write_table
 
 
 def running_by_key(df: DataFrame, key: str, order: list[str], sums: dict[str, Column] | None = None,
-                   latest: dict[str, Column] | None = None) -> DataFrame:
+                   latest: dict[str, Column] | None = None, earlier: dict[str, Column] | None = None) -> DataFrame:
     """``df`` with running columns over each key's rows in ascending ``order``, nulls first.
 
     ``sums`` names 64-bit sums of all rows up to and including the current one, nulls
-    counting as 0, and ``latest`` names the last non-null values up to there. Keys compare
-    exactly, and null is one key.
+    counting as 0, and ``latest`` names the last non-null values up to there; ``earlier``
+    does so up to the row before. Keys compare exactly, and null is one key.
 
     Rows are stored in ranges of key and order, so a hot key fills several ranges. Each
     range is worked on alone, then continues from what the ranges before it hold of its
     first key. That is at most one row per range, small enough to broadcast.
     """
-    sums, latest = sums or {}, latest or {}
+    sums, until = sums or {}, {name: 0 for name in latest or {}} | {name: -1 for name in earlier or {}}
+    latest = (latest or {}) | (earlier or {})
     ranges = df.repartitionByRange(key, *order).select(
         "*", F.spark_partition_id().alias("_range"),
         *[F.coalesce(of.cast("long"), F.lit(0)).alias(f"_{name}") for name, of in sums.items()],
@@ -41,7 +42,8 @@ def running_by_key(df: DataFrame, key: str, order: list[str], sums: dict[str, Co
     so_far = Window.partitionBy("_range", key).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     within = ranges.select(
         *df.columns, "_range", *[F.sum(f"_{name}").over(so_far).alias(f"_{name}") for name in sums],
-        *[F.last(f"_{name}", ignorenulls=True).over(so_far).alias(f"_{name}") for name in latest])
+        *[F.last(f"_{name}", ignorenulls=True).over(so_far.rowsBetween(Window.unboundedPreceding, until[name])).alias(f"_{name}")
+          for name in latest])
     joined = within.join(F.broadcast(carried), (F.col("_range") == F.col("_at")) & F.col(key).eqNullSafe(F.col("_key")), "left")
     return joined.select(
         *df.columns, *[(F.col(f"_{name}") + F.coalesce(f"_before_{name}", F.lit(0))).alias(name) for name in sums],

@@ -10,6 +10,7 @@
 - ``sorts``: global sorts with positions, ordered ranges, stored sorted outputs.
 - ``texts_vectors``: text lengths, a caller-written text reduce, vector sums.
 - ``history``: keys through time; ledger, latest values, flags in force, percentiles, trends.
+- ``upkeep``: profiles of all columns, and one spelling for each key.
 - ``jobs``: jobs that read with a declared schema and store their result.
 
 Beside most jobs, a ``JOB_NAME_SQL`` constant states the same result in SQL over

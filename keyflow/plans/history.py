@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from keyflow.functions.columns import total64
 from keyflow.operators.running import running_by_key
 from keyflow.sources.storage import new_output_dir, write_table
 from keyflow.sources.tables import keyed_flags, keyed_values
@@ -181,3 +182,118 @@ SELECT cohort, CAST((week - cohort) // 7 AS INTEGER) AS weeks_later, count(*) AS
        count(*) / cohort_keys AS share
 FROM c JOIN s USING (cohort) GROUP BY cohort, week, cohort_keys
 """
+
+
+def key_sessions_job(spark: SparkSession, root: str, pause: str = "30 minutes", out: str | None = None) -> DataFrame:
+    """Each key's activity in sessions, which end where the key rests for more than ``pause``; stored as a table.
+
+    Rows are told apart by the gap to the row before, so a hot key's rows are spread over
+    tasks and never gathered.
+    """
+    rows = keyed_values(spark, root).distinct()
+    timed = running_by_key(rows, "key", ["event_time", "row_id"], earlier={"before": F.col("event_time")})
+    rested = F.col("before").isNull() | (F.col("event_time") > F.col("before") + F.expr(f"interval {pause}"))
+    marked = timed.select("key", "event_time", "row_id", "value", rested.cast("int").alias("starts"))
+    # Of rows at one time, the one that starts the session has the smallest id.
+    numbered = running_by_key(marked, "key", ["event_time", "row_id"], sums={"session_no": F.col("starts")})
+    sessions = numbered.groupBy("key", "session_no").agg(
+        F.min("event_time").alias("started_at"), F.max("event_time").alias("ended_at"), F.count(F.lit(1)).alias("n_rows"),
+        total64("value").alias("total"))
+    return write_table(sessions, out or new_output_dir(spark, "sessions"))
+
+
+KEY_SESSIONS_JOB_SQL = """
+WITH r AS (SELECT DISTINCT * FROM keyed_values),
+     g AS (SELECT *, coalesce(event_time > lag(event_time) OVER w + INTERVAL 30 MINUTE, true) AS starts FROM r
+           WINDOW w AS (PARTITION BY key ORDER BY event_time, row_id)),
+     s AS (SELECT *, sum(starts::INT) OVER (PARTITION BY key ORDER BY event_time, row_id ROWS UNBOUNDED PRECEDING) AS no FROM g)
+SELECT key, CAST(no AS BIGINT) AS session_no, min(event_time) AS started_at, max(event_time) AS ended_at,
+       count(*) AS n_rows, CAST(sum(value) AS BIGINT) AS total
+FROM s GROUP BY key, no
+"""
+
+
+def flag_periods_job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """For each key, the periods in which its flag stayed the same, stored as a table.
+
+    Of settings at one time the one with the greatest ``flag_id`` counts. Each change of
+    the flag ends the period before it; a key's last period is open.
+    """
+    settings = keyed_flags(spark, root).where("set_at is not null").groupBy("key", "set_at").agg(
+        F.max_by(F.struct("flag"), "flag_id").alias("state"))
+    known = running_by_key(settings, "key", ["set_at"], earlier={"before": F.col("state")})
+    begun = write_table(known.where("before is null or not before.flag <=> state.flag").select(
+        "key", F.struct(F.col("set_at").alias("valid_from"), "state.flag").alias("period"), F.col("set_at").alias("at")),
+        new_output_dir(spark, "flag-changes"))
+    closed = running_by_key(begun, "key", ["at"], earlier={"last": F.col("period")}).where("last is not null").select(
+        "key", "last.flag", "last.valid_from", F.col("at").alias("valid_to"))
+    still_open = begun.groupBy("key").agg(F.max_by("period", "at").alias("period")).select(
+        "key", "period.flag", "period.valid_from", F.lit(None).cast("timestamp_ntz"))
+    return write_table(closed.union(still_open), out or new_output_dir(spark, "flag-periods"))
+
+
+FLAG_PERIODS_JOB_SQL = """
+WITH s AS (SELECT *, row_number() OVER (PARTITION BY key, set_at ORDER BY flag_id DESC) AS place
+           FROM keyed_flags WHERE set_at IS NOT NULL),
+     c AS (SELECT key, flag, set_at, row_number() OVER w = 1 OR flag IS DISTINCT FROM lag(flag) OVER w AS changes
+           FROM s WHERE place = 1 WINDOW w AS (PARTITION BY key ORDER BY set_at))
+SELECT key, flag, set_at AS valid_from, lead(set_at) OVER (PARTITION BY key ORDER BY set_at) AS valid_to
+FROM c WHERE changes
+"""
+
+
+def day_completeness_report(spark: SparkSession, root: str) -> DataFrame:
+    """How much of each event day had arrived after each number of days of waiting for late rows.
+
+    Running sums are taken over one row per day and wait, not over the feed.
+    """
+    day = F.col("event_time").cast("date").alias("day")
+    waited = F.datediff(F.col("loaded_at").cast("date"), F.col("event_time").cast("date")).alias("days_waited")
+    waits = keyed_values(spark, root).distinct().groupBy(day, waited).agg(
+        F.count(F.lit(1)).alias("n_new"), F.coalesce(total64("value"), F.lit(0)).alias("sum"))
+    whole = Window.partitionBy("day")
+    so_far = whole.orderBy("days_waited").rowsBetween(Window.unboundedPreceding, 0)
+    return waits.select("day", "days_waited", "n_new", F.sum("n_new").over(so_far).alias("n_rows"),
+                        F.sum("sum").over(so_far).alias("total"),
+                        (F.sum("n_new").over(so_far) / F.sum("n_new").over(whole)).alias("share"))
+
+
+DAY_COMPLETENESS_REPORT_SQL = """
+WITH w AS (SELECT CAST(event_time AS DATE) AS day, CAST(loaded_at AS DATE) - CAST(event_time AS DATE) AS days_waited,
+                  count(*) AS n_new, coalesce(sum(value), 0) AS t FROM (SELECT DISTINCT * FROM keyed_values) GROUP BY 1, 2)
+SELECT day, CAST(days_waited AS INT) AS days_waited, n_new, CAST(sum(n_new) OVER r AS BIGINT) AS n_rows, CAST(sum(t) OVER r AS BIGINT) AS total,
+       sum(n_new) OVER r / sum(n_new) OVER (PARTITION BY day) AS share
+FROM w WINDOW r AS (PARTITION BY day ORDER BY days_waited)
+"""
+
+
+def unusual_values_report(spark: SparkSession, root: str, spread: float = 1.5) -> DataFrame:
+    """Feed rows whose value lies more than ``spread`` interquartile ranges outside its key's quartiles.
+
+    Quartiles are exact and come from counts of equal values.
+    """
+    rows = write_table(keyed_values(spark, root).where("value is not null").distinct(), new_output_dir(spark, "distinct-rows"))
+    counts = rows.groupBy("key", "value").agg(F.count(F.lit(1)).alias("n"))
+    placed = write_table(running_by_key(counts, "key", ["value"], sums={"up_to": F.col("n")}), new_output_dir(spark, "value-places"))
+    sizes = placed.groupBy(F.col("key").alias("of")).agg(F.sum("n").alias("size"))
+
+    def quartile(q: int) -> Column:
+        return F.min(F.when(F.col("up_to") * 4 >= F.col("size") * q, F.col("value"))).cast("double")
+
+    low_high = placed.join(sizes, F.col("key").eqNullSafe(F.col("of"))).groupBy("of").agg(
+        quartile(1).alias("q1"), quartile(3).alias("q3")).select(
+        "of", (F.col("q1") - F.lit(spread) * (F.col("q3") - F.col("q1"))).alias("low"),
+        (F.col("q3") + F.lit(spread) * (F.col("q3") - F.col("q1"))).alias("high"))
+    return rows.join(low_high, F.col("key").eqNullSafe(F.col("of")) & (
+        (F.col("value") < F.col("low")) | (F.col("value") > F.col("high")))).select(
+        "row_id", "key", "value", "event_time", "low", "high")
+
+
+UNUSUAL_VALUES_REPORT_SQL = """
+WITH r AS (SELECT *, row_number() OVER (PARTITION BY key ORDER BY value) AS place, count(*) OVER (PARTITION BY key) AS n
+           FROM (SELECT DISTINCT * FROM keyed_values WHERE value IS NOT NULL)),
+     q AS (SELECT key, CAST(max(value) FILTER (WHERE place = (n + 3) // 4) AS DOUBLE) AS q1,
+                  CAST(max(value) FILTER (WHERE place = (3 * n + 3) // 4) AS DOUBLE) AS q3 FROM r GROUP BY key)
+SELECT row_id, r.key, value, event_time, q1 - 1.5 * (q3 - q1) AS low, q3 + 1.5 * (q3 - q1) AS high
+FROM r JOIN q ON r.key IS NOT DISTINCT FROM q.key WHERE value < q1 - 1.5 * (q3 - q1) OR value > q3 + 1.5 * (q3 - q1)
+"""

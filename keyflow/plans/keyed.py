@@ -63,6 +63,17 @@ def reduce_by_key_partitions(spark: SparkSession, root: str, n_parts: int = 2) -
     return split_into(reduce_by_key(spark, root), n_parts, "key")
 
 
+def by_key_operators_in_parts(spark: SparkSession, root: str, n_parts: int = 2, seed: int = 5) -> DataFrame:
+    """Per key, the seeded fold, the combine and the group, each in ``n_parts`` parts, and the part that holds the key."""
+    feed, part = keyed_values(spark, root), F.spark_partition_id().alias("part")
+    folded = agg.fold_by_key(feed, "key", "value", seed, "segment", n_parts)
+    combined = agg.combine_sum_count(feed, "key", "value", n_parts)
+    grouped = agg.group_by_key(feed, "key", "value", n_parts)
+    return (folded.select(F.lit("fold").alias("operator"), "key", part, F.col("n_segments").alias("n"), "total")
+            .union(combined.select(F.lit("combine"), "key", part, "n_values", "total"))
+            .union(grouped.select(F.lit("group"), "key", part, F.size("values").cast("long"), agg.list_total(F.col("values")))))
+
+
 def count_by_key(spark: SparkSession, root: str) -> DataFrame:
     """Per key, its number of rows."""
     return agg.count_by_key(keyed_values(spark, root), "key")

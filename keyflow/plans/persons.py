@@ -15,6 +15,7 @@ from keyflow.functions.columns import WHITE_SPACE, fill_default, name_key
 from keyflow.functions.python import python_map
 from keyflow.operators import aggregates as agg
 from keyflow.operators import sets
+from keyflow.sources.storage import new_output_dir, write_table
 from keyflow.sources.tables import persons, ranked_persons
 
 # The record type's default age.
@@ -71,6 +72,41 @@ FROM persons GROUP BY 1
 """
 
 
+def similar_person_names(spark: SparkSession, root: str) -> DataFrame:
+    """Name keys one inserted, deleted or replaced character apart, and how many persons bear each.
+
+    Every name is filed under what is left without each of its characters. Names filed
+    alike for the same place differ in that character only; a name filed under another
+    whole name has one character more.
+    """
+    names = write_table(persons(spark, root).where("name is not null").groupBy(name_key("name").alias("name")).agg(
+        F.count(F.lit(1)).alias("n")), new_output_dir(spark, "name-keys"))
+    filed = names.where("name <> ''").select("name", "n", F.explode(F.sequence(F.lit(1), F.char_length("name"))).alias("at")).select(
+        "name", "n", "at", F.concat(F.expr("left(name, at - 1)"), F.expr("substring(name, at + 1)")).alias("rest"))
+    a, b = filed.alias("a"), filed.alias("b")
+    replaced = a.join(b, (F.col("a.at") == F.col("b.at")) & (F.col("a.rest") == F.col("b.rest")) & (F.col("a.name") < F.col("b.name")))
+    longer = names.alias("a").join(b, F.col("a.name") == F.col("b.rest"))
+    pairs = [df.select(F.least("a.name", "b.name").alias("name_a"), F.greatest("a.name", "b.name").alias("name_b"),
+                       F.when(F.col("a.name") < F.col("b.name"), F.col("a.n")).otherwise(F.col("b.n")).alias("n_a"),
+                       F.when(F.col("a.name") < F.col("b.name"), F.col("b.n")).otherwise(F.col("a.n")).alias("n_b"))
+             for df in (replaced, longer)]
+    return pairs[0].union(pairs[1]).distinct()
+
+
+SIMILAR_PERSON_NAMES_SQL = r"""
+WITH k AS (SELECT lower(regexp_replace(name, '^\s+|\s+$', '', 'g')) AS name, count(*) AS n
+           FROM persons WHERE name IS NOT NULL GROUP BY 1)
+SELECT a.name AS name_a, b.name AS name_b, a.n AS n_a, b.n AS n_b FROM k a JOIN k b ON a.name < b.name AND CASE
+  WHEN length(a.name) = length(b.name)
+  THEN len(list_filter(range(1, length(a.name) + 1), lambda i: a.name[i:i] <> b.name[i:i])) = 1
+  WHEN length(a.name) + 1 = length(b.name)
+  THEN len(list_filter(range(1, length(b.name) + 1), lambda i: b.name[:i - 1] || b.name[i + 1:] = a.name)) > 0
+  WHEN length(a.name) = length(b.name) + 1
+  THEN len(list_filter(range(1, length(a.name) + 1), lambda i: a.name[:i - 1] || a.name[i + 1:] = b.name)) > 0
+  ELSE false END
+"""
+
+
 def normalize_names(names: pd.Series) -> pd.Series:
     """A caller's name normaliser: outer white space removed, then lower-cased."""
     return names.str.strip(WHITE_SPACE).str.lower()

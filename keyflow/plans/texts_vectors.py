@@ -10,12 +10,13 @@ from dataclasses import replace
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyflow.functions.aggregator import aggregate_by_key, reducer
 from keyflow.functions.columns import code_points
 from keyflow.operators import vectors as vec_ops
+from keyflow.sources.storage import new_output_dir, write_table
 from keyflow.sources.tables import keyed_texts, vectors
 
 
@@ -124,14 +125,40 @@ VECTOR_FOLD_SEEDED_SQL = (
 )
 
 
+def _words() -> Column:
+    """The lower-case words of ``text``, which Unicode white space separates."""
+    return F.regexp_extract_all(F.lower("text"), F.lit(r"[^\p{IsWhite_Space}]+"), F.lit(0))
+
+
 def word_count(spark: SparkSession, root: str) -> DataFrame:
     """How often each lower-case word occurs in the keyed texts, and in how many of them.
 
     Words are separated by Unicode white space. Each text lists its words once with and
     once without repeats, so both counts come from one grouping.
     """
-    words = F.regexp_extract_all(F.lower("text"), F.lit(r"[^\p{IsWhite_Space}]+"), F.lit(0))
-    lists = keyed_texts(spark, root).select(words.alias("words")).select(
+    lists = keyed_texts(spark, root).select(_words().alias("words")).select(
         F.posexplode(F.array("words", F.array_distinct("words"))).alias("distinct", "words"))
     return lists.select("distinct", F.explode("words").alias("word")).groupBy("word").agg(
         F.sum(1 - F.col("distinct")).alias("n"), F.sum("distinct").alias("n_texts"))
+
+
+def word_weights_by_key(spark: SparkSession, root: str) -> DataFrame:
+    """How well each word of a key's texts sets the key apart: its count times the logarithm of how rare it is among keys.
+
+    The number of keys that use a word is counted over one row per key and word.
+    """
+    counts = write_table(keyed_texts(spark, root).select("key", F.explode(_words()).alias("word")).groupBy("key", "word").agg(
+        F.count(F.lit(1)).alias("n")), new_output_dir(spark, "words-of-keys"))
+    spread = counts.groupBy("word").agg(F.count(F.lit(1)).alias("n_keys"))
+    keys = counts.select("key").distinct().agg(F.count(F.lit(1))).scalar()
+    return counts.join(spread, "word").select("key", "word", "n", "n_keys", (F.col("n") * F.ln(keys / F.col("n_keys"))).alias("weight"))
+
+
+WORD_WEIGHTS_BY_KEY_SQL = r"""
+WITH w AS (SELECT key, unnest(regexp_split_to_array(lower(text), '[\s\x0B\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+')) AS word
+           FROM keyed_texts),
+     c AS (SELECT key, word, count(*) AS n FROM w WHERE word <> '' GROUP BY key, word),
+     s AS (SELECT word, count(*) AS n_keys FROM c GROUP BY word)
+SELECT key, word, n, n_keys, n * ln((SELECT count(*) FROM (SELECT DISTINCT key FROM c)) / n_keys) AS weight
+FROM c JOIN s USING (word)
+"""

@@ -10,14 +10,15 @@ import pytest
 import regex
 from pyspark.sql import functions as F
 
-from conftest import data_dir
+from conftest import canonical, data_dir
 from keyflow.functions import aggregator
 from keyflow.functions.columns import name_key
+from keyflow.operators import aggregates
 from keyflow.operators.running import running_by_key
-from keyflow.plans import history, relations, texts_vectors
+from keyflow.plans import history, keyed, relations, texts_vectors, upkeep
 from keyflow.plans.keyed import TOP_VALUES
 from keyflow.plans.persons import normalize_names
-from keyflow.sources.tables import keyed_flags, keyed_texts, keyed_values
+from keyflow.sources.tables import keyed_flags, keyed_texts, keyed_values, load_table
 
 
 def test_running_columns_continue_over_ranges(spark):
@@ -98,3 +99,34 @@ def test_aggregator_passes_states_on_when_it_holds_many_keys(spark, monkeypatch)
 def test_vector_sums_read_their_table_once(spark):
     plan = texts_vectors.vector_sum(spark, data_dir("odd"))._jdf.queryExecution().executedPlan().toString()
     assert plan.count("FileScan") == 1
+
+
+def test_keyed_operators_deliver_the_parts_asked_for(spark):
+    root = data_dir("odd")
+    found = {n: by_key_operators(spark, root, n) for n in (1, 3)}
+    assert {key: row[1:] for key, row in found[1].items()} == {key: row[1:] for key, row in found[3].items()}
+    assert {row[0] for row in found[3].values()} == {0, 1, 2} and {row[0] for row in found[1].values()} == {0}
+    folds = {r.key: (r.n_segments, r.total) for r in aggregates.fold_by_key(keyed_values(spark, root), "key", "value", 5, "segment").collect()}
+    sums = {r.key: (r.n_values, r.total) for r in aggregates.combine_sum_count(keyed_values(spark, root), "key", "value").collect()}
+    rows = {r.key: r.n_rows for r in aggregates.count_by_key(keyed_values(spark, root), "key").collect()}
+    for key in rows:
+        assert found[3]["fold", key][1:] == folds[key] and found[3]["combine", key][1:] == sums[key]
+        assert found[3]["group", key][1:] == (rows[key], sums[key][1])
+
+
+def by_key_operators(spark, root, n_parts):
+    rows = keyed.by_key_operators_in_parts(spark, root, n_parts).collect()
+    found = {(r.operator, r.key): (r.part, r.n, r.total) for r in rows}
+    assert len(found) == len(rows)
+    return found
+
+
+def test_tables_are_stored_under_the_preferred_keys(spark, tmp_path):
+    root = data_dir("sf0.001")
+    preferred = {r.key: r.preferred_key for r in upkeep.unify_key_spellings_job(spark, root, out=str(tmp_path / "unified")).collect()}
+    assert any(key != other for key, other in preferred.items())
+    for name in ("keyed_values", "keyed_texts", "keyed_flags"):
+        before, after = load_table(spark, root, name), spark.read.parquet(str(tmp_path / "unified" / name))
+        at = before.columns.index("key")
+        expected = [(*r[:at], preferred[r.key], *r[at + 1:]) for r in before.collect()]
+        assert after.columns == before.columns and canonical(after.collect()) == canonical(expected)

@@ -159,6 +159,27 @@ def test_three_way_cogroup_is_one_shuffle(spark):
     assert plan.count("Exchange hashpartitioning") == 1
 
 
+@pytest.mark.parametrize("job,exchanges", [(relations.join_right_outer, 2), (relations.join_full_outer, 2), (keyed.group_then_map_sum, 2)])
+def test_outer_joins_and_mapped_groups_shuffle_as_little_as_an_inner_join(spark, job, exchanges):
+    settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    before = {name: spark.conf.get(name) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        plan = plan_of(job(spark, data_dir("sf0.001")))
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    assert plan.count("Exchange hashpartitioning") == exchanges
+
+
+def test_chunks_cut_a_value_that_repeats(spark):
+    # Made-up rows: all are equal, so no hash of their columns can tell them apart.
+    rows = spark.range(5_000).select(F.lit("hot").alias("key"), F.lit(7).alias("value"))
+    chunks = agg.group_by_key_chunks(rows, "key", "value", 100).collect()
+    assert sum(c.n_rows for c in chunks) == 5_000 and max(c.n_rows for c in chunks) <= 100 and len(chunks) < 150
+
+
 def test_scan_reads_only_needed_columns_with_pushed_filter(spark):
     plan = plan_of(bags.filter_below_parameter(spark, data_dir("sf0.001")))
     assert "PushedFilters: [IsNotNull(value), LessThan(value,10)]" in plan

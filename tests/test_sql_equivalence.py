@@ -12,7 +12,7 @@ import pytest
 
 from conftest import canonical, data_dir, duck
 
-MODULES = ["keyed", "bags", "persons", "relations", "sorts", "texts_vectors", "history", "jobs"]
+MODULES = ["keyed", "bags", "persons", "relations", "sorts", "texts_vectors", "history", "upkeep", "jobs"]
 
 
 def _pairs():
