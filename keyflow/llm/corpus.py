@@ -38,6 +38,32 @@ def kept_columns(df: DataFrame, added: list[str]) -> list[Column]:
     return [df[f"`{name}`"] for name in df.columns if name.lower() not in taken]
 
 
+#: The largest filter of :func:`likely_rows`, in bits: 32 MB.
+FILTER_BITS = 1 << 28
+
+
+def likely_rows(df: DataFrame, key: str, wanted: DataFrame) -> DataFrame:
+    """``df`` without most rows whose ``key`` is not in ``wanted``, a stored table of one column.
+
+    No wanted row goes. A bit for each hash of a wanted key is sent to all tasks, so a join
+    that follows shuffles little else. The filter has eight bits for each wanted key and
+    stops growing at :data:`FILTER_BITS`; beyond that more rows stay.
+    """
+    name, slot_bits = wanted.columns[0], 1 << 15
+    bits = min(FILTER_BITS, max(slot_bits, 1 << (8 * wanted.count()).bit_length()))
+
+    def at(column: str) -> Column:
+        return F.pmod(F.xxhash64(column), F.lit(bits))
+
+    marks = wanted.select(at(name).alias("at")).groupBy(F.floor(F.col("at") / slot_bits).alias("__slot")).agg(
+        F.bitmap_construct_agg(F.col("at") % slot_bits).alias("__marks"))
+    place = at(key) % slot_bits
+    byte = F.conv(F.hex(F.substring("__marks", (F.floor(place / 8) + 1).cast("int"), F.lit(1))), 16, 10).cast("int")
+    marked = F.call_function("shiftright", byte, (place % 8).cast("int")).bitwiseAND(F.lit(1)) == 1
+    return df.join(F.broadcast(marks), F.floor(at(key) / slot_bits) == F.col("__slot")).where(marked).select(
+        *[df[f"`{column}`"] for column in df.columns])
+
+
 def crc_fold(doc_id: int | None, folds: int) -> int:
     """The fold of a document: the CRC-32 of its id written as text, modulo ``folds``."""
     return zlib.crc32(str("" if doc_id is None else doc_id).encode()) % folds
@@ -66,4 +92,4 @@ class WordHashes(dict):
 @functools.cache
 def word_hashes() -> WordHashes:
     """The word hashes of this process; a worker keeps them from task to task."""
-    return WordHashes(limit=1_000_000)
+    return WordHashes(limit=200_000)

@@ -139,8 +139,9 @@ def _links(docs: DataFrame, members: DataFrame, percent: int, words: int) -> Dat
         links = new_links(np.array([i for i, _ in rows]), [np.frombuffer(s, np.uint64) for _, s in rows], percent)
         return pa.table({"a": pa.array([a for a, _ in links], pa.int64()), "b": pa.array([b for _, b in links], pa.int64())})
 
-    wanted = members.select("doc_id").distinct()
-    found = docs.select("doc_id", "text").join(wanted, "doc_id", "left_semi").mapInArrow(sets, "id BIGINT, shingles BINARY")
+    wanted = write_table(members.select("doc_id").distinct(), new_output_dir(docs.sparkSession, "near-duplicates"))
+    texts = corpus.likely_rows(docs.select("doc_id", "text"), "doc_id", wanted)
+    found = texts.join(wanted, "doc_id", "left_semi").mapInArrow(sets, "id BIGINT, shingles BINARY")
     blocks = members.groupBy("hub").agg(F.ceil(F.sum("n_shingles") / F.lit(BLOCK_SHINGLES)).alias("blocks"))
     mine = F.pmod(F.xxhash64("doc_id"), F.col("blocks"))
     met = F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("other")
