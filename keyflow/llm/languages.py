@@ -10,7 +10,6 @@ The model is fitted on a bounded sample of labelled texts; every text is scored
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -24,7 +23,6 @@ from keyflow.llm import corpus
 UNKNOWN = "und"
 #: Byte sequences are hashed to so many features.
 FEATURES = 1 << 15
-_LETTER = re.compile(r"[^\W\d_]")
 _BATCH = 128
 
 
@@ -68,7 +66,7 @@ class LanguageModel:
     def predict(self, texts: list[str | None]) -> list[tuple[str, float]]:
         """The best language and its score from 0 to 1; ``und`` and 0 without a letter."""
         found = [(UNKNOWN, 0.0)] * len(texts)
-        rows = [i for i, text in enumerate(texts) if text and _LETTER.search(text)] if self.languages else []
+        rows = [i for i, text in enumerate(texts) if text and any(map(str.isalpha, text))] if self.languages else []
         for at in range(0, len(rows), _BATCH):
             here = rows[at:at + _BATCH]
             scores = presence([texts[i] for i in here]) @ self.weights

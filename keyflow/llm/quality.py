@@ -75,12 +75,14 @@ class TextClassifier:
 
     @classmethod
     def fit(cls, texts: list[str | None], good: list[bool], errors: float = 3.0, penalty: float = 1.0) -> TextClassifier:
-        """Fit on labelled texts; a single class gives a constant verdict.
+        """Fit on labelled texts; a single class gives a constant verdict, and no text gives even odds.
 
         Every word counts as telling whose shares of good and of bad texts lie at least
         ``errors`` standard errors apart, however many these are: the words to reject a
         text by are rare in a language that few texts are written in.
         """
+        if not texts:
+            return cls({}, np.zeros(len(_KINDS) + 6), np.zeros(0), 0.0)
         good_ = np.array(good, float)
         seen = {True: Counter(), False: Counter()}
         for text, label in zip(texts, good):
