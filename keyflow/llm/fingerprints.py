@@ -1,7 +1,7 @@
 """Document fingerprints by consistent weighted sampling.
 
 A text is a bag of words, each weighted by how often it occurs. For every sample, each
-word draws two gamma and one uniform variable from its hash, which place the word's
+word draws two gamma variables and a uniform one from its hash, which place the word's
 weight on a grid and rank it; the word that ranks first is the sample. Two texts agree in
 a sample with a chance equal to the generalised Jaccard similarity of their bags: the sum
 of the smaller weights over the sum of the larger ones.
@@ -12,46 +12,37 @@ point at once, so a fingerprint is a row of minima.
 
 from __future__ import annotations
 
-import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SAMPLES = 128
 _DIGITS = 8
-_QUANTILES = 4_096
+#: So many samples are minima of one row; more would keep Spark from compiling the plan.
+_BLOCK = 32
 
 
-def _gamma_quantiles(largest_first: bool) -> np.ndarray:
-    """Quantiles of a gamma variable of shape 2: 4,096 in all, then 4,096 within the first of these.
-
-    The first ones are the smallest, or the largest if so asked. Among many words the
-    winner has such a value, so these are told apart to 1 in 16 million.
-    """
-    x = np.geomspace(1e-5, 50, 400_000)
-    share = (1 + x[::-1]) * np.exp(-x[::-1]) if largest_first else -np.expm1(-x) - x * np.exp(-x)
-    middle = (np.arange(_QUANTILES) + 0.5) / _QUANTILES
-    return np.interp(np.concatenate([middle, middle / _QUANTILES]), share, x[::-1] if largest_first else x)
+def _uniform(bits: Column) -> Column:
+    """A number between 0 and 1 from a 64-bit hash."""
+    return (F.shiftrightunsigned(bits, 12) + F.lit(0.5)) * F.lit(2.0 ** -52)
 
 
-def _ranked(bags: DataFrame) -> DataFrame:
-    """``bags`` (with __term, __weight and __sample) with ``__rank``, the logarithm of the word's rank in the sample.
+def _rank(sample: Column) -> Column:
+    """The rank in a sample of the word ``__term`` that occurs ``__times``; the smallest wins.
 
-    Gamma variables are looked up among their quantiles, which is cheaper than logarithms.
-    The draws are columns of their own, so that each is made once.
+    With exponential variables a, b and e, the gamma variable a + b ranks the word, and
+    ln((a + b) / a) + e, a gamma variable as well, is the step of its grid. So built, a word
+    on the first grid point ranks by a alone, and by the uniform draw that gives a. Words
+    that occur once always lie there, and others do if (times - 1) a < b; powers of the
+    uniform draws tell that without a logarithm.
     """
-    def draw(quantiles: np.ndarray, at: int) -> Column:
-        first, within = (F.shiftrightunsigned("__bits", bit).bitwiseAND(F.lit(_QUANTILES - 1)).cast("int")
-                         for bit in (at, at + 12))
-        return F.get(F.lit(quantiles), F.when(first == 0, within + _QUANTILES).otherwise(first))
-
-    drawn = bags.select("*", F.xxhash64("__term", "__sample").alias("__bits")).select(
-        *bags.columns, draw(_gamma_quantiles(largest_first=True), 0).alias("__step"),
-        draw(np.log(_gamma_quantiles(largest_first=False)), 24).alias("__level"),
-        # The uniform draw has bits of its own, and more of them, so that no two words rank alike.
-        ((F.shiftrightunsigned(F.xxhash64("__bits"), 12) + F.lit(0.5)) * F.lit(2.0 ** -52)).alias("__shift"))
-    step, shift = F.col("__step"), F.col("__shift")
-    rank = F.col("__level") - step * (F.floor(F.col("__weight") / step + shift) - shift + 1)
-    return drawn.select(*bags.columns, rank.alias("__rank"))
+    first = F.xxhash64(F.col("__term").bitwiseXOR(sample))
+    second = F.xxhash64(first)
+    drawn, other, last = _uniform(first), _uniform(second), _uniform(F.xxhash64(second))
+    a, b = F.log1p(-drawn), F.log1p(-other)  # both negated, which their ratio doesn't show
+    shrink = last / (b / a + 1)  # by one step of the grid
+    steps = F.greatest(F.floor(F.ln(last / F.col("__times")) / F.ln(shrink)), F.lit(1))
+    return F.when(F.col("__times") == 1, drawn).when(F.pow(1 - drawn, F.col("__times") - 1) > 1 - other, drawn).otherwise(
+        -F.expm1(a * F.pow(shrink, steps)))
 
 
 def fingerprint(texts: DataFrame, keys: list[str], text: str = "text", samples: int = SAMPLES) -> DataFrame:
@@ -66,12 +57,14 @@ def fingerprint(texts: DataFrame, keys: list[str], text: str = "text", samples:
         raise ValueError("samples must be at least 1")
     words = F.split(F.btrim(F.lower(F.coalesce(F.col(text), F.lit(""))), F.lit(" \t\n\x0b\f\r")), r"[\x20\x09-\x0D]+")
     bags = (texts.select(*keys, F.explode(words).alias("__word"))
-            .groupBy(*keys, F.xxhash64("__word").alias("__term")).agg(F.ln(F.count(F.lit(1))).alias("__weight")))
-    sampled = bags.select("*", F.explode(F.array(*map(F.lit, range(samples)))).alias("__sample"))
-    won = _ranked(sampled).groupBy(*keys, "__sample").agg(F.min("__rank").alias("__rank"))
-    digits = F.right(F.lpad(F.hex(F.xxhash64("__rank")), 16, "0"), F.lit(_DIGITS))
-    parts = F.array_sort(F.collect_list(F.struct("__sample", digits.alias("digits"))))
-    return won.groupBy(*keys).agg(F.array_join(parts["digits"], "").alias("fingerprint"))
+            .groupBy(*keys, F.xxhash64("__word").alias("__term")).agg(F.count(F.lit(1)).alias("__times")))
+    blocks = bags.select("*", F.explode(F.array(*map(F.lit, range(0, samples, _BLOCK)))).alias("__block"))
+    won = blocks.groupBy(*keys, "__block").agg(*[
+        F.min(_rank(F.col("__block") + i)).alias(f"__rank{i}") for i in range(min(samples, _BLOCK))])
+    digits = F.concat(*[F.right(F.lpad(F.hex(F.xxhash64(f"__rank{i}")), 16, "0"), F.lit(_DIGITS))
+                        for i in range(min(samples, _BLOCK))])
+    parts = F.array_sort(F.collect_list(F.struct("__block", digits.alias("digits"))))
+    return won.groupBy(*keys).agg(F.left(F.array_join(parts["digits"], ""), F.lit(_DIGITS * samples)).alias("fingerprint"))
 
 
 def likeness(a: Column, b: Column, samples: int = SAMPLES) -> Column:
