@@ -69,6 +69,8 @@ def fingerprint(texts: DataFrame, keys: list[str], text: str = "text", samples:
 
 def likeness(a: Column, b: Column, samples: int = SAMPLES) -> Column:
     """The share of samples in which two fingerprints agree: an estimate of generalised Jaccard similarity."""
+    # Bytes are found by their place, while characters are counted from the start.
+    a, b = a.cast("binary"), b.cast("binary")
     same = [(F.substring(a, 1 + _DIGITS * i, _DIGITS) == F.substring(b, 1 + _DIGITS * i, _DIGITS)).cast("int")
             for i in range(samples)]
     total = same[0]
