@@ -326,6 +326,18 @@ def test_salted_joins_with_sql_key_equality(spark, how):
     assert sorted(map(repr, salted.collect())) == sorted(map(repr, plain.collect()))
 
 
+@pytest.mark.parametrize("how", ["full"])
+def test_a_key_with_many_pairs_but_few_rows_is_spread(spark, monkeypatch, how):
+    monkeypatch.setattr(joins, "HELD_PAIRS" if how == "full" else "TASK_PAIRS", 100)
+    # Made-up rows: null keys are 4% of the left rows and have nearly all pairs.
+    left = from_rows(spark, [(None, i) for i in range(40)] + [(f"k{i}", i) for i in range(960)], "key STRING, value INT")
+    right = from_rows(spark, [(None, i) for i in range(30)] + [("k5", 1), ("lone", 2)], "key STRING, flag INT")
+    assert joins.hot_slices(left, right, "key", 0.1, 4, most=100) == {16: [None]}
+    spread = joins.keyed_join(left, right, "key", how, hot_share=0.1)
+    assert "_lsalt" in spread._jdf.queryExecution().toString()
+    assert sorted(map(repr, spread.collect())) == sorted(map(repr, joins.keyed_join(left, right, "key", how).collect()))
+
+
 def test_outer_join_tells_no_match_from_null_flag(spark):
     left = from_rows(spark, [("A", 1), ("B", 2)], "key STRING, value INT")
     right = from_rows(spark, [("A", None)], "key STRING, flag BOOLEAN")
