@@ -326,7 +326,7 @@ def test_salted_joins_with_sql_key_equality(spark, how):
     assert sorted(map(repr, salted.collect())) == sorted(map(repr, plain.collect()))
 
 
-@pytest.mark.parametrize("how", ["left", "full"])
+@pytest.mark.parametrize("how", ["left", "right", "full"])
 def test_a_key_with_many_pairs_but_few_rows_is_spread(spark, monkeypatch, how):
     monkeypatch.setattr(joins, "HELD_PAIRS" if how == "full" else "TASK_PAIRS", 100)
     # Made-up rows: null keys are 4% of the left rows and have nearly all pairs.
