@@ -78,11 +78,14 @@ def similar_person_names(spark: SparkSession, root: str) -> DataFrame:
     Every name is filed under what is left without each of its characters. Names filed
     alike for the same place differ in that character only; a name filed under another
     whole name has one character more.
+
+    The joins are merge joins. Spark takes the filed names to be as small as the stored
+    ones, and would send all of them through the driver to every task.
     """
     names = write_table(persons(spark, root).where("name is not null").groupBy(name_key("name").alias("name")).agg(
         F.count(F.lit(1)).alias("n")), new_output_dir(spark, "name-keys"))
     filed = names.where("name <> ''").select("name", "n", F.explode(F.sequence(F.lit(1), F.char_length("name"))).alias("at")).select(
-        "name", "n", "at", F.concat(F.expr("left(name, at - 1)"), F.expr("substring(name, at + 1)")).alias("rest"))
+        "name", "n", "at", F.concat(F.expr("left(name, at - 1)"), F.expr("substring(name, at + 1)")).alias("rest")).hint("merge")
     a, b = filed.alias("a"), filed.alias("b")
     replaced = a.join(b, (F.col("a.at") == F.col("b.at")) & (F.col("a.rest") == F.col("b.rest")) & (F.col("a.name") < F.col("b.name")))
     longer = names.alias("a").join(b, F.col("a.name") == F.col("b.rest"))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from conftest import canonical, data_dir
 from keyflow.operators import aggregates as agg
 from keyflow.operators import sets
-from keyflow.plans import bags, jobs, keyed, relations, sorts
+from keyflow.plans import bags, jobs, keyed, persons, relations, sorts
 from keyflow.sources.tables import keyed_values, numbers
 
 
@@ -138,6 +138,14 @@ def plan_of(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def test_similar_names_are_never_sent_to_all_tasks(spark, tmp_path):
+    rows = spark.createDataFrame([(1, "Ana"), (2, "Anna"), (3, "ana "), (4, "Eva")], "person_id BIGINT, name STRING")
+    rows.selectExpr("*", "1 AS age", "timestamp_ntz'2026-01-01' AS updated_at").write.parquet(str(tmp_path / "persons.parquet"))
+    found = persons.similar_person_names(spark, str(tmp_path))
+    assert [tuple(row) for row in found.collect()] == [("ana", "anna", 2, 1)]
+    assert "Broadcast" not in plan_of(found)
+
+
 def test_keyed_aggregate_combines_before_the_shuffle(spark):
     plan = plan_of(keyed.reduce_by_key(spark, data_dir("sf0.001")))
     assert "partial_sum" in plan and "Exchange hashpartitioning" in plan
