@@ -353,6 +353,17 @@ def test_hot_key_share_and_slices_are_checked(spark):
         joins.keyed_join(df, df, "key", "inner", hot_share=0.5, slices=0)
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "right"])
+def test_a_join_has_more_parts_the_more_pairs_a_key_has(spark, monkeypatch, how):
+    monkeypatch.setattr(joins, "TASK_PAIRS", 1_000)
+    left = spark.range(2_000).select(F.when(F.col("id") >= 1_000, F.col("id").cast("string")).alias("key"), F.col("id").alias("a"))
+    right = spark.range(60).select(F.lit(None).cast("string").alias("key"), F.col("id").alias("b"))
+    joined = joins.keyed_join(left, right, "key", how, hot_share=0.9)
+    sizes = [r["count"] for r in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 60_000 + (1_000 if how == "left" else 0)
+    assert len(sizes) > 30 and max(sizes) < 8_000  # eight parts would hold 7,500 each on average
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "right", "full"])
 @pytest.mark.parametrize("hot", [None, ["a"]])
 def test_a_bag_joins_itself(spark, how, hot):
